@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.plans import gold, silver
+from chainlake.plans import block_tables, gold, quality, raw, silver
 from chainlake.plans.warehouse import Warehouse
 from chainlake.session import prepare
 from chainlake.sources.landing import LandingZone
@@ -55,7 +55,7 @@ def decode_quantities(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root)
     from chainlake.functions import schemas as S
 
-    blocks = silver.current_blocks(wh.zone.block_docs, fields=("hash", "number"), tx_fields=S.TX_FIELDS)
+    blocks = silver.current_blocks(wh.zone.block_docs, fields=("hash", "number", "timestamp"), tx_fields=S.TX_FIELDS)
     return silver.decode_quantities(blocks)
 
 
@@ -142,3 +142,102 @@ def contract_usage(spark: SparkSession, root: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root)
     return gold.mart_reconciliation(wh.blocks_metrics, wh.daily_metrics, wh.address_activity)
+
+
+# ---------------------------------------------------------------- raw zone and bronze
+
+
+def current_raw_documents(spark: SparkSession, root: str) -> DataFrame:
+    return raw.current_raw_documents(open_warehouse(spark, root).zone)
+
+
+def read_raw_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return raw.read_raw_blocks(open_warehouse(spark, root).zone)
+
+
+def read_raw_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return raw.read_raw_receipts(open_warehouse(spark, root).zone)
+
+
+def read_raw_address_codes(spark: SparkSession, root: str) -> DataFrame:
+    return raw.read_raw_address_codes(open_warehouse(spark, root).zone)
+
+
+def raw_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return raw.raw_inventory(open_warehouse(spark, root).zone)
+
+
+def lookup_raw(spark: SparkSession, root: str) -> DataFrame:
+    return raw.lookup_raw(open_warehouse(spark, root).zone)
+
+
+def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return raw.stg_transactions(raw.full_blocks(open_warehouse(spark, root).zone))
+
+
+def stg_transaction_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return raw.stg_transaction_receipts(raw.full_receipts(open_warehouse(spark, root).zone))
+
+
+# ---------------------------------------------------------------- block tables and star schema
+
+
+def block_roots(spark: SparkSession, root: str) -> DataFrame:
+    return block_tables.block_roots(raw.full_blocks(open_warehouse(spark, root).zone))
+
+
+def block_consensus(spark: SparkSession, root: str) -> DataFrame:
+    return block_tables.block_consensus(raw.full_blocks(open_warehouse(spark, root).zone))
+
+
+def block_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return block_tables.block_metadata(raw.full_blocks(open_warehouse(spark, root).zone))
+
+
+def block_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    blocks = silver.current_blocks(
+        wh.zone.block_docs, fields=("hash", "number", "gasUsed", "totalDifficulty"), tx_fields=None
+    )
+    return block_tables.block_running_totals(blocks, wh.width)
+
+
+def transaction_fact(spark: SparkSession, root: str) -> DataFrame:
+    return open_warehouse(spark, root).transaction_fact
+
+
+def block_dim(spark: SparkSession, root: str) -> DataFrame:
+    return open_warehouse(spark, root).block_dim
+
+
+def account_dim(spark: SparkSession, root: str) -> DataFrame:
+    return open_warehouse(spark, root).account_dim
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(open_warehouse(spark, root).models())
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(open_warehouse(spark, root).models())
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_relationships(open_warehouse(spark, root).models())
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_accepted_values(open_warehouse(spark, root).models())
+
+
+def check_sequential(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    return quality.check_sequential(wh.fct_blocks, wh.width)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    return quality.quality_report(wh.models(), wh.width)

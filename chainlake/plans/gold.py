@@ -15,7 +15,8 @@ from chainlake.functions.quantities import WEI_TYPE
 from chainlake.operators.ordered import DEFAULT_WIDTH, with_next
 from chainlake.plans.silver import contract_addresses
 
-ZERO_WEI = F.lit(0).cast(WEI_TYPE)
+def zero_wei() -> F.Column:
+    return F.lit(0).cast(WEI_TYPE)
 
 
 def _count_or_zero(c: str) -> F.Column:
@@ -23,7 +24,7 @@ def _count_or_zero(c: str) -> F.Column:
 
 
 def _wei_or_zero(c: str) -> F.Column:
-    return F.coalesce(F.col(c), ZERO_WEI).cast(WEI_TYPE).alias(c)
+    return F.coalesce(F.col(c), zero_wei()).cast(WEI_TYPE).alias(c)
 
 
 def _day(c: str) -> F.Column:
@@ -82,7 +83,7 @@ def block_transactions(fct_blocks: DataFrame, transactions: DataFrame, dim_addre
         "block_number",
         F.coalesce("transaction_count", F.lit(0)).cast("bigint").alias("transaction_count"),
         F.coalesce("unique_addresses", F.lit(0)).cast("bigint").alias("unique_addresses"),
-        F.coalesce("total_eth_transferred", ZERO_WEI).cast(WEI_TYPE).alias("total_eth_transferred"),
+        F.coalesce("total_eth_transferred", zero_wei()).cast(WEI_TYPE).alias("total_eth_transferred"),
         F.col("avg_gas_price").cast("double").alias("avg_gas_price"),
         F.coalesce("contract_calls", F.lit(0)).cast("bigint").alias("contract_calls"),
         "block_hash",
@@ -102,7 +103,7 @@ def blocks_metrics(fct_blocks: DataFrame, dim_block_details: DataFrame, block_tx
         util.alias("gas_utilization_pct"),
         F.coalesce("transaction_count", F.lit(0)).cast("bigint").alias("transaction_count"),
         F.coalesce("unique_addresses", F.lit(0)).cast("bigint").alias("unique_addresses"),
-        F.coalesce("total_eth_transferred", ZERO_WEI).cast(WEI_TYPE).alias("total_eth_transferred"),
+        F.coalesce("total_eth_transferred", zero_wei()).cast(WEI_TYPE).alias("total_eth_transferred"),
         F.coalesce("avg_gas_price", F.lit(0.0)).cast("double").alias("avg_gas_price"),
         F.coalesce("contract_calls", F.lit(0)).cast("bigint").alias("total_contract_calls"),
     )
@@ -135,7 +136,7 @@ def daily_transactions(transactions: DataFrame) -> DataFrame:
         (F.col("unique_senders") + F.col("unique_receivers")).alias("daily_active_addresses"),
         F.coalesce("total_gas_used", F.lit(0)).cast("bigint").alias("total_gas_used"),
         F.col("avg_gas_price").cast("double").alias("avg_gas_price"),
-        F.coalesce("total_eth_volume", ZERO_WEI).cast(WEI_TYPE).alias("total_eth_volume"),
+        F.coalesce("total_eth_volume", zero_wei()).cast(WEI_TYPE).alias("total_eth_volume"),
     )
 
 
@@ -159,7 +160,7 @@ def daily_metrics(days: DataFrame, day_tx: DataFrame, new_contracts: DataFrame)
         z("total_gas_used"),
         F.coalesce("avg_gas_price", F.lit(0.0)).cast("double").alias("avg_gas_price"),
         z("new_contracts_deployed"),
-        F.coalesce("total_eth_volume", ZERO_WEI).cast(WEI_TYPE).alias("total_eth_volume"),
+        F.coalesce("total_eth_volume", zero_wei()).cast(WEI_TYPE).alias("total_eth_volume"),
         z("unique_senders"),
         z("unique_receivers"),
     )
@@ -179,8 +180,8 @@ def daily_sent(transactions: DataFrame) -> DataFrame:
         "address",
         "activity_date",
         "transactions_sent",
-        F.coalesce("total_gas_spent", ZERO_WEI).cast(WEI_TYPE).alias("total_gas_spent"),
-        F.coalesce("total_eth_sent", ZERO_WEI).cast(WEI_TYPE).alias("total_eth_sent"),
+        F.coalesce("total_gas_spent", zero_wei()).cast(WEI_TYPE).alias("total_gas_spent"),
+        F.coalesce("total_eth_sent", zero_wei()).cast(WEI_TYPE).alias("total_eth_sent"),
     )
 
 
@@ -192,7 +193,7 @@ def daily_received(transactions: DataFrame) -> DataFrame:
     )
     return agg.select(
         "address", "activity_date", "transactions_received",
-        F.coalesce("total_eth_received", ZERO_WEI).cast(WEI_TYPE).alias("total_eth_received"),
+        F.coalesce("total_eth_received", zero_wei()).cast(WEI_TYPE).alias("total_eth_received"),
     )
 
 
@@ -251,8 +252,8 @@ def _sender_day(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
     )
     return flagged.groupBy("address", "activity_date").agg(
         F.sum("n").alias("transactions_sent"),
-        F.coalesce(F.sum("fees"), ZERO_WEI).cast(WEI_TYPE).alias("total_gas_spent"),
-        F.coalesce(F.sum("wei"), ZERO_WEI).cast(WEI_TYPE).alias("total_eth_sent"),
+        F.coalesce(F.sum("fees"), zero_wei()).cast(WEI_TYPE).alias("total_gas_spent"),
+        F.coalesce(F.sum("wei"), zero_wei()).cast(WEI_TYPE).alias("total_eth_sent"),
         F.coalesce(F.sum(F.when(F.col("is_contract"), F.col("n"))), F.lit(0)).alias("contract_calls"),
         F.count("to_address").alias("unique_interactions"),
     )
@@ -316,7 +317,7 @@ def contract_interactions(transactions: DataFrame, receipts: DataFrame, dim_addr
         F.count_distinct("from_address").alias("unique_callers"),
         F.count_if(F.col("status") == "0").alias("failed_transactions"),
         F.count_if(F.col("status") == "1").alias("successful_transactions"),
-        F.coalesce(F.sum("value"), ZERO_WEI).cast(WEI_TYPE).alias("total_eth_received"),
+        F.coalesce(F.sum("value"), zero_wei()).cast(WEI_TYPE).alias("total_eth_received"),
         F.sum("gas_used").cast("bigint").alias("total_gas_used"),
     )
     contracts = contract_addresses(dim_addresses).withColumnRenamed("address", "contract_address")

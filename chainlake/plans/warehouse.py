@@ -10,10 +10,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainlake.operators.ordered import DEFAULT_WIDTH
-from chainlake.plans import gold, silver
-from chainlake.sources.landing import LandingZone
+from chainlake.plans import gold, silver, star
+from chainlake.sources.landing import LandingZone, text
 
 
 class Warehouse:
@@ -112,3 +113,37 @@ class Warehouse:
     @cached_property
     def contract_usage(self) -> DataFrame:
         return gold.contract_usage(self.contract_interactions, self.most_called_function)
+
+    # star schema
+    @cached_property
+    def transaction_fact(self) -> DataFrame:
+        return star.transaction_fact(self.fct_transactions, self.dim_transaction_receipts)
+
+    @cached_property
+    def block_dim(self) -> DataFrame:
+        return star.block_dim(self.fct_blocks, self.dim_block_details)
+
+    @cached_property
+    def account_dim(self) -> DataFrame:
+        return star.account_dim(self.dim_addresses, self.fct_blocks, self.fct_transactions, self.dim_transaction_receipts)
+
+    # quality
+    @cached_property
+    def stg_transaction_keys(self) -> DataFrame:
+        """``tx_hash`` of the bronze transactions, read from the same parse as silver."""
+        return silver.block_transactions_raw(self.blocks).select(text(F.col("t")["hash"]).alias("tx_hash"))
+
+    def models(self) -> dict[str, DataFrame]:
+        """The models the declared checks read, by name."""
+        return {
+            "stg_transactions": self.stg_transaction_keys,
+            "fct_blocks": self.fct_blocks,
+            "fct_transactions": self.fct_transactions,
+            "dim_block_details": self.dim_block_details,
+            "fct_log_events": self.fct_log_events,
+            "dim_addresses": self.dim_addresses,
+            "dim_transaction_receipts": self.dim_transaction_receipts,
+            "blocks_metrics": self.blocks_metrics,
+            "address_activity": self.address_activity,
+            "contract_usage": self.contract_usage,
+        }
