@@ -8,10 +8,13 @@ lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainlake.plans import block_tables, gold, quality, raw, silver
+from chainlake.functions.keys import block_key, code_key, receipt_key
+from chainlake.plans import block_tables, gold, ingest, layers, quality, raw, silver
 from chainlake.plans.warehouse import Warehouse
-from chainlake.session import prepare
+from chainlake.session import job_dir, prepare, shared_dir
+from chainlake.sources import rpc
 from chainlake.sources.landing import LandingZone
 
 
@@ -241,3 +244,165 @@ def check_sequential(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root)
     return quality.quality_report(wh.models(), wh.width)
+
+
+# ---------------------------------------------------------------- loader
+
+
+def _lake(spark: SparkSession, root: str) -> layers.Lakehouse:
+    """The warehouse folder for one landing zone, under the cluster's shared folder.
+
+    The folder is named after the landing zone, so a rerun on the same zone finds the
+    tables of the previous run.
+    """
+    import hashlib
+
+    digest = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return layers.Lakehouse(spark, f"{shared_dir(spark)}/chainlake/warehouse/{digest}")
+
+
+def _replay(zone: LandingZone) -> rpc.ReplayEndpoint:
+    return rpc.ReplayEndpoint(zone.rpc_replies)
+
+
+def _land(lake: layers.Lakehouse, docs: DataFrame, folder: str) -> None:
+    """Append fetched documents to the landing folder of their entity."""
+    docs.write.mode("append").parquet(lake.path("landing", folder))
+
+
+def missing_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.missing_blocks(open_warehouse(spark, root).zone)
+
+
+def transaction_hashes(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.transaction_hashes(open_warehouse(spark, root).zone)
+
+
+def receipt_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.receipt_addresses(open_warehouse(spark, root).zone)
+
+
+def split_rpc_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Classify every reply; the raw replies are kept and split into two tables."""
+    zone = open_warehouse(spark, root).zone
+    lake = _lake(spark, root)
+    kept = lake.write(zone.rpc_replies, "rpc", "replies")
+    classified = rpc.classify(kept)
+    lake.write(classified.where("ok").select("call_id", "method", "request_key", "result", "requested_at"), "rpc", "results")
+    lake.write(classified.where("not ok").select("call_id", "method", "request_key", "error_kind", "error_code", "requested_at"), "rpc", "errors")
+    return ingest.split_rpc_responses(kept)
+
+
+def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:
+    zone = open_warehouse(spark, root).zone
+    lake = _lake(spark, root)
+    out = lake.write(ingest.fetch_blocks(zone, _replay(zone)), "runs", "fetch_blocks")
+    _land(lake, ingest.fetched_block_documents(out), "block_docs")
+    return out.select("block_number", "outcome", "attempts", "block_hash")
+
+
+def fetch_receipts(spark: SparkSession, root: str) -> DataFrame:
+    zone = open_warehouse(spark, root).zone
+    lake = _lake(spark, root)
+    out = lake.write(ingest.fetch_receipts(zone, _replay(zone)), "runs", "fetch_receipts")
+    _land(lake, out.where("outcome = 'fetched'").select(
+        receipt_key(F.col("tx_hash")).alias("object_key"), F.col("fetched_at").alias("landed_at"), F.col("result").alias("body")
+    ), "receipt_docs")
+    return out.select("tx_hash", "block_number", "outcome", "attempts", "status")
+
+
+def fetch_address_codes(spark: SparkSession, root: str) -> DataFrame:
+    zone = open_warehouse(spark, root).zone
+    lake = _lake(spark, root)
+    out = lake.write(ingest.fetch_address_codes(zone, _replay(zone)), "runs", "fetch_address_codes")
+    body = F.to_json(F.struct(F.col("address"), F.col("code").alias("address_code")))
+    _land(lake, out.where("outcome = 'fetched'").select(
+        code_key(F.col("address")).alias("object_key"), F.col("fetched_at").alias("landed_at"), body.alias("body")
+    ), "code_docs")
+    return out.select("address", "outcome", "attempts", "code_length", "is_contract")
+
+
+def write_raw(spark: SparkSession, root: str) -> DataFrame:
+    zone = open_warehouse(spark, root).zone
+    lake = _lake(spark, root)
+    docs = ingest.fetched_documents(zone.rpc_replies)
+    lake.write(docs, "landing", "fetched_documents")
+    return ingest.write_raw(zone)
+
+
+def load_block_range(spark: SparkSession, root: str) -> DataFrame:
+    """Land missing blocks, then receipts, then codes; report each height; errors as rows."""
+    zone = open_warehouse(spark, root).zone
+    lake = _lake(spark, root)
+    lake.write(ingest.fetched_documents(zone.rpc_replies), "landing", "fetched_documents")
+    lake.write(rpc.classify(zone.rpc_replies).where("not ok").select(
+        "call_id", "method", "request_key", "error_kind", "error_code", "requested_at"
+    ), "runs", "load_errors")
+    return ingest.load_block_range(zone)
+
+
+def resume_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.resume_backfill(open_warehouse(spark, root).zone)
+
+
+def receipt_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.receipt_coverage(open_warehouse(spark, root).zone)
+
+
+def elt_preview_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch ten heights, land them indented, snapshot the raw tables once, preview."""
+    zone = open_warehouse(spark, root).zone
+    lake = _lake(spark, root)
+    out = lake.write(ingest.elt_preview_run(zone, _replay(zone)), "runs", "elt_preview_run")
+    fetched = out.where("source = 'fetched' and result is not null")
+    indented = F.to_json(F.from_json("result", "map<string,variant>"), {"pretty": "true"})
+    _land(lake, fetched.select(block_key(F.col("block_number")).alias("object_key"),
+                               F.col("fetched_at").alias("landed_at"), indented.alias("body")), "block_docs")
+    layers.snapshot_raw_tables(zone, lake)
+    return out.select("block_number", "source", "block_hash")
+
+
+# ---------------------------------------------------------------- layer runs
+
+
+def snapshot_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    return layers.snapshot_raw_tables(open_warehouse(spark, root).zone, _lake(spark, root))
+
+
+def quarantine_raw_documents(spark: SparkSession, root: str) -> DataFrame:
+    return layers.quarantine(open_warehouse(spark, root).zone, _lake(spark, root))
+
+
+def build_bronze(spark: SparkSession, root: str) -> DataFrame:
+    return layers.build_bronze(open_warehouse(spark, root).zone, _lake(spark, root))
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    return layers.build_silver(open_warehouse(spark, root).zone, _lake(spark, root))
+
+
+def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    return layers.build_gold(open_warehouse(spark, root).zone, _lake(spark, root))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return layers.full_refresh(open_warehouse(spark, root).zone, _lake(spark, root))
+
+
+def materialize_layer(spark: SparkSession, root: str, layer: str = "gold") -> DataFrame:
+    return layers.materialize_layer(open_warehouse(spark, root).zone, _lake(spark, root), layer)
+
+
+def append_blocks_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Append the typed blocks twice to a fresh target; the second run adds nothing."""
+    wh = open_warehouse(spark, root)
+    lake = layers.Lakehouse(spark, job_dir(spark, "append_blocks_by_day"))
+    normalized = silver.normalized_blocks(wh.blocks)
+    layers.append_blocks_by_day(normalized, lake)
+    return layers.append_blocks_by_day(normalized, lake)
+
+
+def write_block_tables(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    lake = layers.Lakehouse(spark, job_dir(spark, "write_block_tables"))
+    return layers.write_block_tables(wh.zone, lake, wh.width)
