@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.keys import block_key, code_key, receipt_key
+from chainlake.functions.quantities import hex_to_long
 from chainlake.plans import block_tables, gold, ingest, layers, quality, raw, silver
 from chainlake.plans.warehouse import Warehouse
 from chainlake.session import job_dir, prepare, shared_dir
@@ -406,3 +407,36 @@ def write_block_tables(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root)
     lake = layers.Lakehouse(spark, job_dir(spark, "write_block_tables"))
     return layers.write_block_tables(wh.zone, lake, wh.width)
+
+
+# ---------------------------------------------------------------- forks and approximations
+
+
+def canonical_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Every block version ever landed, marked canonical or not by parent links."""
+    from chainlake.operators.chain import canonical_versions
+    from chainlake.sources import landing as L
+
+    zone = open_warehouse(spark, root).zone
+    doc = L.block_doc(F.col("body"), fields=("hash", "number", "parentHash"), tx_fields=None)
+    staged = zone.block_docs.select("landed_at", "body", doc.alias("doc"))
+    blocks = staged.where(L.is_block(F.col("doc"), F.col("body"))).select(
+        L.text(F.col("doc.hash")).alias("block_hash"),
+        hex_to_long(F.col("doc.number")).alias("block_number"),
+        L.text(F.col("doc.parentHash")).alias("parent_hash"),
+        "landed_at",
+    ).where(F.col("block_number").isNotNull())
+    versions = blocks.groupBy("block_hash").agg(
+        F.min("block_number").alias("block_number"),
+        F.max_by("parent_hash", "landed_at").alias("parent_hash"),
+        F.max("landed_at").alias("landed_at"),
+    )
+    return canonical_versions(versions)
+
+
+def approx_daily_active_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return gold.approx_daily_active_addresses(open_warehouse(spark, root).fct_transactions)
+
+
+def approx_contract_callers(spark: SparkSession, root: str) -> DataFrame:
+    return gold.approx_contract_callers(open_warehouse(spark, root).contract_transactions)

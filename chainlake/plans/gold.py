@@ -394,3 +394,28 @@ def mart_reconciliation(blocks_m: DataFrame, daily_m: DataFrame, address_m: Data
         & (F.col("wei_by_day") == F.col("wei_by_address"))
     )
     return out.withColumn("agrees", agrees)
+
+
+# ---------------------------------------------------------------- approximate variants
+
+
+def approx_daily_active_addresses(transactions: DataFrame) -> DataFrame:
+    from chainlake.operators.approx import approx_distinct
+
+    agg = transactions.groupBy(_day("tx_timestamp").alias("metric_date")).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        approx_distinct("from_address").alias("approx_senders"),
+        approx_distinct("to_address").alias("approx_receivers"),
+    )
+    return agg.withColumn("approx_active_addresses", F.col("approx_senders") + F.col("approx_receivers"))
+
+
+def approx_contract_callers(contract_tx: DataFrame) -> DataFrame:
+    from chainlake.operators.approx import approx_distinct
+
+    return contract_tx.groupBy(
+        F.col("to_address").alias("contract_address"), _day("tx_timestamp").alias("usage_date")
+    ).agg(
+        F.count(F.lit(1)).alias("total_calls"),
+        approx_distinct("from_address").alias("approx_callers"),
+    )
