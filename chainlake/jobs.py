@@ -440,3 +440,13 @@ def approx_daily_active_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_contract_callers(spark: SparkSession, root: str) -> DataFrame:
     return gold.approx_contract_callers(open_warehouse(spark, root).contract_transactions)
+
+
+def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all landings into fresh transaction facts day by day, then rerun (a no-op)."""
+    from chainlake.streaming.incremental import IncrementalTransactions
+
+    zone = open_warehouse(spark, root).zone
+    merger = IncrementalTransactions(spark, job_dir(spark, "incremental_silver_merge"))
+    merger.run(zone.block_docs, zone.receipt_docs)
+    return merger.run(zone.block_docs, zone.receipt_docs)

@@ -1,0 +1,89 @@
+"""Versioned state of current documents, upserted one batch at a time.
+
+Every batch writes a complete new version of the state under ``v=<batch id>`` and a
+commit marker; a batch that is replayed after a failure rewrites its own version
+from the last committed one, so replays are idempotent and a restart neither loses
+nor repeats a landing.  Merging keeps, per key, the landing with the greatest
+``landed_at``, so the order in which batches arrive only matters through that rule.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainlake.sources.landing import latest
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+class VersionedTable:
+    """A table stored as numbered complete versions under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.folder}/v={version:012d}"
+
+    def committed(self) -> list[int]:
+        fs, root = _fs(self.spark, self.folder)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def last_before(self, version: int) -> int | None:
+        earlier = [v for v in self.committed() if v < version]
+        return earlier[-1] if earlier else None
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(version))
+
+    def read_latest(self) -> DataFrame | None:
+        versions = self.committed()
+        return self.read(versions[-1]) if versions else None
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(version))
+        return self.read(version)
+
+
+class CurrentDocuments(VersionedTable):
+    """Current parsed document per ``object_key``.
+
+    ``prepare`` turns raw landings (``object_key, landed_at, body``) into state rows
+    (``object_key, landed_at`` and parsed columns); it runs on the batch only, before
+    the merge shuffle, so the state never stores raw bodies.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, prepare: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, folder)
+        self.prepare = prepare
+
+    def merge(self, landings: DataFrame, version: int) -> DataFrame:
+        incoming = self.prepare(landings)
+        previous = self.last_before(version)
+        if previous is not None:
+            incoming = self.read(previous).unionByName(incoming)
+        return self.write(latest(incoming), version)
+
+    def current(self) -> DataFrame | None:
+        return self.read_latest()
+
+
+def day_batches(landings: DataFrame) -> list:
+    """Distinct UTC days of ``landed_at``, in order: one small row per day."""
+    days = landings.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d")
+    return [r.d for r in days.collect()]
