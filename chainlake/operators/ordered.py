@@ -59,33 +59,27 @@ def with_previous(
 
 
 def _shift(df, order_col, value_cols, tiebreak, width, prefix, forward):
-    keys = [order_col, *tiebreak]
-    carried = list(dict.fromkeys([*value_cols]))
+    carried = list(dict.fromkeys(value_cols))
     b = _bucketed(df.where(F.col(order_col).isNotNull()), order_col, width)
     w = Window.partitionBy(_B).orderBy(*_order(order_col, tiebreak))
     shift = F.lead if forward else F.lag
     inner = b.select(
         "*",
-        F.lit(True).alias("__has"),
         *[shift(F.col(c)).over(w).alias(prefix + c) for c in carried],
-        shift(F.lit(True)).over(w).alias("__has_neighbour"),
+        shift(F.lit(1)).over(w).isNull().alias("__edge_row"),
+        (F.lag if forward else F.lead)(F.lit(1)).over(w).isNull().alias("__far_edge_row"),
     )
-    # Edge row of every bucket: the first one (for LEAD) or the last one (for LAG).
-    edge_struct = F.struct(*[F.col(k) for k in keys], *[F.col(c).alias("v_" + c) for c in carried])
-    edge = (F.min if forward else F.max)(edge_struct)
-    summary = b.groupBy(_B).agg(edge.alias("edge"))
-    sw = Window.orderBy(_B)
-    neighbour = (F.lead if forward else F.lag)("edge").over(sw)
-    summary = summary.select(_B, neighbour.alias("__edge"))
+    # The row at the far edge of each bucket (the first one for LEAD, the last for LAG)
+    # is what the neighbouring bucket's edge row reaches across to.
+    far = inner.where("__far_edge_row").select(_B, F.struct(*[F.col(c).alias("v_" + c) for c in carried]).alias("edge"))
+    neighbour = (F.lead if forward else F.lag)("edge").over(Window.orderBy(_B))
+    summary = far.select(_B, neighbour.alias("__edge"))
     patched = inner.join(F.broadcast(summary), _B, "left")
-    out_cols = [c for c in df.columns]
     fixed = [
-        F.when(F.col("__has_neighbour").isNull(), F.col("__edge.v_" + c))
-        .otherwise(F.col(prefix + c))
-        .alias(prefix + c)
+        F.when(F.col("__edge_row"), F.col("__edge.v_" + c)).otherwise(F.col(prefix + c)).alias(prefix + c)
         for c in carried
     ]
-    return patched.select(*[F.col(c) for c in out_cols], *fixed)
+    return patched.select(*[F.col(c) for c in df.columns], *fixed)
 
 
 def with_running_sum(
