@@ -34,7 +34,7 @@ class LandingZone:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "LandingZone":
         def read(name: str) -> DataFrame:
-            return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+            return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
         return cls(
             block_docs=read("block_docs"),
@@ -48,6 +48,21 @@ class LandingZone:
         return {"block": self.block_docs, "receipt": self.receipt_docs, "code": self.code_docs}[kind]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A landing table stored as a few large row groups scans in a few tasks, and the
+    JSON parse that follows would run in those tasks alone.  When the scan has fewer
+    partitions than the default parallelism, the rows are dealt round-robin over
+    that many partitions first; a table of many files or row groups is left as it is,
+    so at scale this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def text(c: Column) -> Column:
     """Empty text means NULL in both dialects."""
     return F.nullif(c, F.lit(""))
