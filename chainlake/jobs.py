@@ -450,3 +450,7 @@ def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     merger = IncrementalTransactions(spark, job_dir(spark, "incremental_silver_merge"))
     merger.run(zone.block_docs, zone.receipt_docs)
     return merger.run(zone.block_docs, zone.receipt_docs)
+
+
+def sample_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return gold.sample_blocks(open_warehouse(spark, root).fct_blocks)

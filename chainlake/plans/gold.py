@@ -419,3 +419,12 @@ def approx_contract_callers(contract_tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_calls"),
         approx_distinct("from_address").alias("approx_callers"),
     )
+
+
+def sample_blocks(fct_blocks: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` lowest blocks: a top-k, planned as a per-partition top-k and one merge."""
+    return (
+        fct_blocks.select("block_number", "block_hash", "block_timestamp", "miner")
+        .orderBy(F.col("block_number").asc(), F.col("block_hash").asc())
+        .limit(n)
+    )

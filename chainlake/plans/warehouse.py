@@ -22,6 +22,23 @@ class Warehouse:
         self.zone = zone
         self.width = width
 
+    def staged(self, folder: str) -> "Warehouse":
+        """A warehouse whose current documents are parsed once and stored under ``folder``.
+
+        A mart reads the same entity in several branches; each would scan the raw
+        bodies, parse the JSON and shuffle on ``object_key`` again.  Storing the parsed
+        current documents as Parquet once turns those into column-pruned reads of a
+        table that is a fraction of the raw size, and cuts the lineage there, so a lost
+        executor costs a re-read rather than a re-parse.
+        """
+        spark = self.zone.block_docs.sparkSession
+        out = Warehouse(self.zone, self.width)
+        for name in ("blocks", "receipts", "codes"):
+            path = f"{folder.rstrip('/')}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            out.__dict__[name] = spark.read.parquet(path)
+        return out
+
     # current documents
     @cached_property
     def blocks(self) -> DataFrame:
