@@ -136,12 +136,27 @@ def raw_inventory(zone: LandingZone) -> DataFrame:
     return out.select("kind", "object_keys", "landings", "broken", "first_landed", "last_landed")
 
 
-def requested_heights(requests: DataFrame) -> DataFrame:
-    """Every height of every well-formed request range, once, with its first request."""
+RANGE_CHUNK = 1 << 16
+
+
+def requested_heights(requests: DataFrame, chunk: int = RANGE_CHUNK) -> DataFrame:
+    """Every height of every well-formed request range, once, with its first request.
+
+    A range is first cut into chunks of at most ``chunk`` heights and the chunks are
+    dealt over the cluster, so one long backfill request expands in many tasks, not
+    in the one task that read its row.
+    """
     ranges = requests.where(F.col("start_block") < F.col("end_block"))
-    heights = ranges.select(
+    starts = ranges.select(
+        "request_id", "end_block",
+        F.explode(F.sequence(F.col("start_block"), F.col("end_block") - F.lit(1), F.lit(chunk).cast("bigint"))).alias("lo"),
+    )
+    spread = starts.repartition(F.col("lo"))
+    heights = spread.select(
         "request_id",
-        F.explode(F.sequence(F.col("start_block"), F.col("end_block") - F.lit(1))).alias("block_number"),
+        F.explode(F.sequence(F.col("lo"), F.least(F.col("lo") + F.lit(chunk), F.col("end_block")) - F.lit(1))).alias(
+            "block_number"
+        ),
     )
     return heights.groupBy("block_number").agg(F.min("request_id").alias("first_request_id"))
 
