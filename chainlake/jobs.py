@@ -243,8 +243,10 @@ def check_sequential(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    wh = open_warehouse(spark, root)
-    return quality.quality_report(wh.models(), wh.width)
+    """All 76 checks, written as a table; the documents are parsed once for the ten models."""
+    wh = open_warehouse(spark, root).checkpointed()
+    report = quality.quality_report(wh.models(), wh.width)
+    return layers.Lakehouse(spark, job_dir(spark, "quality_report")).write(report, "quality", "quality_report")
 
 
 # ---------------------------------------------------------------- loader

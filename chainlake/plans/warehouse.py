@@ -22,6 +22,18 @@ class Warehouse:
         self.zone = zone
         self.width = width
 
+    def checkpointed(self) -> "Warehouse":
+        """A warehouse whose parsed current documents are checkpointed once.
+
+        For jobs that read every entity in many branches (the quality run, the mart
+        reconciliation): the documents are parsed and de-duplicated in one pass and
+        written to the shared checkpoint folder, which also cuts the lineage there.
+        """
+        out = Warehouse(self.zone, self.width)
+        for name in ("blocks", "receipts", "codes"):
+            out.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return out
+
     def staged(self, folder: str) -> "Warehouse":
         """A warehouse whose current documents are parsed once and stored under ``folder``.
 
