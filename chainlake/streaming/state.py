@@ -51,6 +51,11 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(version))
 
+    def read_versions(self, versions: list[int]) -> DataFrame:
+        """Several committed versions in one scan, pruned to them by the version column."""
+        df = self.spark.read.option("basePath", self.folder).parquet(self.folder)
+        return df.where(F.col("v").isin(versions)).drop("v")
+
     def read_latest(self) -> DataFrame | None:
         versions = self.committed()
         return self.read(versions[-1]) if versions else None
@@ -60,27 +65,54 @@ class VersionedTable:
         return self.read(version)
 
 
-class CurrentDocuments(VersionedTable):
-    """Current parsed document per ``object_key``.
+class CurrentDocuments:
+    """Current parsed document per ``object_key``, kept as a log of batch deltas.
+
+    Every batch writes only its own rows (``deltas/v=<batch id>``), so a batch costs
+    what it carries, not what the state holds.  Every ``compact_every`` batches a
+    complete snapshot (``snapshots/v=<batch id>``) folds the deltas since the previous
+    one.  The current state is the latest snapshot plus the deltas after it, resolved
+    per key by the greatest ``landed_at``.  Rewriting a delta or a snapshot for a
+    replayed batch id gives the same files, so replays are idempotent.
 
     ``prepare`` turns raw landings (``object_key, landed_at, body``) into state rows
-    (``object_key, landed_at`` and parsed columns); it runs on the batch only, before
-    the merge shuffle, so the state never stores raw bodies.
+    (``object_key, landed_at`` and parsed columns); it runs on the batch only, so the
+    state never stores raw bodies.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prepare: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, prepare: Callable[[DataFrame], DataFrame],
+                 compact_every: int = 16):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
         self.prepare = prepare
+        self.compact_every = compact_every
+        self.deltas = VersionedTable(spark, f"{self.folder}/deltas")
+        self.snapshots = VersionedTable(spark, f"{self.folder}/snapshots")
 
-    def merge(self, landings: DataFrame, version: int) -> DataFrame:
-        incoming = self.prepare(landings)
-        previous = self.last_before(version)
-        if previous is not None:
-            incoming = self.read(previous).unionByName(incoming)
-        return self.write(latest(incoming), version)
+    def committed(self) -> list[int]:
+        return self.deltas.committed()
+
+    def _resolve(self, upto: int) -> DataFrame | None:
+        """State after batch ``upto``: latest snapshot at or before it plus later deltas."""
+        snaps = [v for v in self.snapshots.committed() if v <= upto]
+        base = snaps[-1] if snaps else None
+        later = [v for v in self.deltas.committed() if (base is None or v > base) and v <= upto]
+        parts = ([self.snapshots.read(base)] if base is not None else []) + (
+            [self.deltas.read_versions(later)] if later else []
+        )
+        if not parts:
+            return None
+        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest(union)
+
+    def merge(self, landings: DataFrame, version: int) -> None:
+        self.deltas.write(latest(self.prepare(landings)), version)
+        if self.compact_every and version % self.compact_every == self.compact_every - 1:
+            self.snapshots.write(self._resolve(version), version)
 
     def current(self) -> DataFrame | None:
-        return self.read_latest()
+        versions = self.committed()
+        return self._resolve(versions[-1]) if versions else None
 
 
 def day_batches(landings: DataFrame) -> list:

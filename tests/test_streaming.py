@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlake.plans import silver
@@ -27,12 +28,13 @@ def _arrive_in_three_legs(spark, zone, folder):
         yield i
 
 
-def test_stream_equals_batch_after_restarts(spark, data_root):
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_stream_equals_batch_after_restarts(spark, data_root, compact_every):
     prepare(spark)
     root = f"{data_root}/sf0.01"
     zone = LandingZone.open(spark, root)
     folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    state = S.LandingState(spark, f"{folder}/state")
+    state = S.LandingState(spark, f"{folder}/state", compact_every=compact_every)
     daily = S.MartRefresher(state, "daily_metrics", S.daily_metrics_from)
     for _ in _arrive_in_three_legs(spark, zone, folder):
         stream = (
@@ -52,6 +54,8 @@ def test_stream_equals_batch_after_restarts(spark, data_root):
     before = len(state.entities["block"].committed())
     S.run_landing_stream(stream, state, f"{folder}/checkpoint", after_batch=daily)
     assert len(state.entities["block"].committed()) == before
+    if compact_every == 2:
+        assert state.entities["block"].snapshots.committed()
 
 
 def test_incremental_merge_equals_full_rebuild(spark, data_root):
