@@ -99,7 +99,7 @@ def daily_sent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_received(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_received(open_warehouse(spark, root).fct_transactions)
+    return gold.daily_received(open_warehouse(spark, root).tx_facts)
 
 
 def daily_contract_calls(spark: SparkSession, root: str) -> DataFrame:
@@ -107,11 +107,11 @@ def daily_contract_calls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_counterparties(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_counterparties(open_warehouse(spark, root).fct_transactions)
+    return gold.daily_counterparties(open_warehouse(spark, root).tx_facts)
 
 
 def address_lifetime(spark: SparkSession, root: str) -> DataFrame:
-    return gold.address_lifetime(open_warehouse(spark, root).fct_transactions)
+    return gold.address_lifetime(open_warehouse(spark, root).tx_facts)
 
 
 def address_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +120,7 @@ def address_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_contract_calls(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root)
-    return gold.flag_contract_calls(wh.fct_transactions, wh.dim_addresses)
+    return gold.flag_contract_calls(wh.tx_facts, wh.dim_addresses)
 
 
 def contract_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -437,7 +437,7 @@ def canonical_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_active_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return gold.approx_daily_active_addresses(open_warehouse(spark, root).fct_transactions)
+    return gold.approx_daily_active_addresses(open_warehouse(spark, root).tx_facts)
 
 
 def approx_contract_callers(spark: SparkSession, root: str) -> DataFrame:

@@ -92,9 +92,14 @@ def receipt_gas(receipts: DataFrame) -> DataFrame:
     )
 
 
-def fct_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+def transaction_facts(blocks: DataFrame) -> DataFrame:
+    """The transaction facts that come from the blocks alone (all but ``gas_used``).
+
+    Models that do not read ``gas_used`` start from this, so they never scan, parse or
+    join the receipts, the largest of the landing tables.
+    """
     t = F.col("t")
-    tx = block_transactions_raw(blocks).select(
+    return block_transactions_raw(blocks).select(
         text(t["hash"]).alias("tx_hash"),
         text(t["blockHash"]).alias("block_hash"),
         text(t["from"]).alias("from_address"),
@@ -105,7 +110,11 @@ def fct_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
         epoch_to_timestamp(text(F.col("blk.timestamp"))).alias("tx_timestamp"),
         text(t["type"]).alias("tx_type"),
     )
-    joined = tx.join(receipt_gas(receipts), "tx_hash", "left")
+
+
+def fct_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Transaction facts with the receipt's own ``gas_used`` (NULL without a receipt)."""
+    joined = transaction_facts(blocks).join(receipt_gas(receipts), "tx_hash", "left")
     return joined.select(
         "tx_hash", "block_hash", "from_address", "to_address", "value", "gas_used",
         "gas_price", "transaction_index", "tx_timestamp", "tx_type",

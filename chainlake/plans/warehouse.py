@@ -73,6 +73,11 @@ class Warehouse:
     def fct_transactions(self) -> DataFrame:
         return silver.fct_transactions(self.blocks, self.receipts)
 
+    @cached_property
+    def tx_facts(self) -> DataFrame:
+        """Transaction facts without ``gas_used``: no receipt is read for them."""
+        return silver.transaction_facts(self.blocks)
+
     @cached_property
     def dim_transaction_receipts(self) -> DataFrame:
         return silver.dim_transaction_receipts(self.receipts)
@@ -83,7 +88,7 @@ class Warehouse:
 
     @cached_property
     def dim_addresses(self) -> DataFrame:
-        return silver.dim_addresses(self.fct_transactions, self.codes)
+        return silver.dim_addresses(self.tx_facts, self.codes)
 
     @cached_property
     def dim_block_details(self) -> DataFrame:
@@ -104,15 +109,15 @@ class Warehouse:
 
     @cached_property
     def daily_new_contracts(self) -> DataFrame:
-        return gold.daily_new_contracts(self.fct_transactions, self.dim_transaction_receipts)
+        return gold.daily_new_contracts(self.tx_facts, self.dim_transaction_receipts)
 
     @cached_property
     def block_transactions(self) -> DataFrame:
-        return gold.block_transactions(self.fct_blocks, self.fct_transactions, self.dim_addresses)
+        return gold.block_transactions(self.fct_blocks, self.tx_facts, self.dim_addresses)
 
     @cached_property
     def contract_transactions(self) -> DataFrame:
-        return gold.contract_transactions(self.fct_transactions, self.dim_addresses)
+        return gold.contract_transactions(self.tx_facts, self.dim_addresses)
 
     @cached_property
     def contract_interactions(self) -> DataFrame:
@@ -120,7 +125,7 @@ class Warehouse:
 
     @cached_property
     def signature_counts(self) -> DataFrame:
-        return gold.signature_counts(self.fct_transactions, self.fct_log_events)
+        return gold.signature_counts(self.tx_facts, self.fct_log_events)
 
     @cached_property
     def most_called_function(self) -> DataFrame:
