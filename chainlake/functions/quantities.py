@@ -59,12 +59,6 @@ def hex_to_decimal(c: Column | str) -> Column:
     return F.when(is_quantity(c) & (F.length(d) <= 32), combined)
 
 
-def hex_to_int(c: Column | str) -> Column:
-    """Decode to ``int``; NULL when malformed or at least 2^31."""
-    v = hex_to_long(c)
-    return F.when(v < 2**31, v.cast("int"))
-
-
 def strict(decoded: Column, raw: Column | str, what: str) -> Column:
     """Fail the task instead of returning NULL for a present but malformed value."""
     raw = _col(raw)

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from chainlake.functions import schemas as S
 from chainlake.functions.quantities import is_quantity
 
-DOC_TABLES = {"block": "block_docs", "receipt": "receipt_docs", "code": "code_docs"}
-KEY_PREFIX = {"block": "blocks/", "receipt": "transaction_receipts/", "code": "address_codes/"}
-
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -79,11 +76,6 @@ def latest(df: DataFrame, key: str = "object_key", order: str = "landed_at") ->
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
-def current(docs: DataFrame, *cols: Column) -> DataFrame:
-    """Current document of every key with ``cols`` computed from ``body`` before the shuffle."""
-    return latest(docs.select("object_key", "landed_at", *cols))
-
-
 def dialect(body: Column) -> Column:
     return F.when(F.instr(body, "\n") > 0, F.lit("indented")).otherwise(F.lit("compact"))
 
