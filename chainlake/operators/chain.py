@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chainlake.session import shared_dir
+
 DEFAULT_WIDTH = 1 << 16
 NO_STATE = ""
 
@@ -115,6 +117,7 @@ def canonical_versions(versions: DataFrame, width: int = DEFAULT_WIDTH) -> DataF
     )
     scans = v.unionByName(edge).groupBy("bucket").applyInPandas(_scan_bucket(width), _SCAN_SCHEMA)
     # Both the summary and the marks read the scans: keep one durable copy of them.
+    shared_dir(versions.sparkSession)
     scans = scans.checkpoint(eager=True)
     summary = scans.where("is_summary").select("bucket", "option", "bottom_pick")
     chosen = summary.withColumn("__all", F.lit(0)).groupBy("__all").applyInPandas(_choose, _CHOICE_SCHEMA)

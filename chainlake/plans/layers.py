@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chainlake.operators.ordered import DEFAULT_WIDTH
 from chainlake.plans import block_tables, gold, quality, raw, silver
+from chainlake.session import shared_dir
 from chainlake.sources.landing import LandingZone
 
 BRONZE = ("stg_blocks", "stg_transactions", "stg_transaction_receipts")
@@ -262,6 +263,7 @@ def write_block_tables(zone: LandingZone, lake: Lakehouse, width: int = DEFAULT_
     The parsed current blocks are checkpointed to the shared folder once, so the five
     projections read that one copy rather than the raw documents five times.
     """
+    shared_dir(lake.spark)
     blocks = raw.full_blocks(zone).select("doc").checkpoint(eager=True)
     tables = {
         "normalized_blocks": silver.normalized_blocks(blocks),

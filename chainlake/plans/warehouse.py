@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlake.operators.ordered import DEFAULT_WIDTH
 from chainlake.plans import gold, silver, star
+from chainlake.session import shared_dir
 from chainlake.sources.landing import LandingZone, text
 
 
@@ -29,6 +30,7 @@ class Warehouse:
         reconciliation): the documents are parsed and de-duplicated in one pass and
         written to the shared checkpoint folder, which also cuts the lineage there.
         """
+        shared_dir(self.zone.block_docs.sparkSession)
         out = Warehouse(self.zone, self.width)
         for name in ("blocks", "receipts", "codes"):
             out.__dict__[name] = getattr(self, name).checkpoint(eager=True)

@@ -24,15 +24,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Jobs that write tables, stream checkpoints or cut lineage put them under this
-    folder, which every executor can reach and which survives a lost executor.
+    folder, which every executor can reach and which survives a lost executor.  A
+    session in local mode (one machine, so any local folder is shared) that names no
+    folder gets a fresh one; on a cluster the folder must be configured.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chainlake-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to a folder every executor can reach"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
