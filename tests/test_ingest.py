@@ -112,3 +112,21 @@ def test_work_lists(spark):
     ends = {(r.tx_hash, r.role, r.address) for r in ingest.receipt_addresses(zone).collect()}
     assert (G.TXS[3][0], "from", G.A) in ends and not any(t == G.TXS[3][0] and role == "to" for t, role, _ in ends)
     assert (G.TXS[4][0], "to", G.B) in ends and (G.TXS[4][0], "from", G.B) in ends
+
+
+def test_code_fetch_of_string_results(spark):
+    prepare(spark)
+    b, r, c = G.docs()
+    c = [x for x in c if x[0] != G.code_key(G.C)]
+    replies = [
+        _reply(1, rpc.CODE_METHOD, f'["{G.C}","latest"]', 502, "bad gateway", 0),
+        _reply(2, rpc.CODE_METHOD, f'["{G.C}","latest"]', 200, '{"jsonrpc":"2.0","id":2,"result":"0x6080"}', 1),
+        # made-up reply whose result is not a string: not a code
+        _reply(3, rpc.CODE_METHOD, f'["{G.C}","latest"]', 200, '{"jsonrpc":"2.0","id":3,"result":{"code":"0x"}}', 2),
+    ]
+    zone = G.zone(spark, b, r, c, replies=replies)
+    got = {x.address: (x.outcome, x.attempts, x.code_length, x.is_contract)
+           for x in ingest.fetch_address_codes(zone, rpc.ReplayEndpoint(zone.rpc_replies)).collect()}
+    assert got == {G.C: ("fetched", 3, 6, True)}
+    landed = {x.object_key: x.source for x in ingest.write_raw(zone).collect()}
+    assert landed[G.code_key(G.C)] == "fetched"
