@@ -9,8 +9,6 @@ before that shuffle and the raw bodies never cross the network.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,28 +16,73 @@ from chainlake.functions import schemas as S
 from chainlake.functions.quantities import is_quantity
 
 
-@dataclass(frozen=True)
+# Column types of the landing tables, so a read needs no schema inference.
+TABLE_SCHEMAS = {
+    "block_docs": "object_key string, landed_at timestamp, body string",
+    "receipt_docs": "object_key string, landed_at timestamp, body string",
+    "code_docs": "object_key string, landed_at timestamp, body string",
+    "rpc_replies": (
+        "call_id bigint, request_id bigint, method string, params string, requested_at timestamp, "
+        "http_status int, body string"
+    ),
+    "backfill_requests": (
+        "request_id bigint, start_block bigint, end_block bigint, requested_at timestamp, loader string"
+    ),
+}
+
+
 class LandingZone:
-    """The raw tables of one landing zone, read lazily from a folder of Parquet tables."""
+    """The raw tables of one landing zone.
 
-    block_docs: DataFrame
-    receipt_docs: DataFrame
-    code_docs: DataFrame
-    rpc_replies: DataFrame | None = None
-    backfill_requests: DataFrame | None = None
+    Built from DataFrames, or with :meth:`open` from a folder of Parquet tables, in
+    which case each table is read the first time a job uses it.
+    """
+
+    def __init__(self, block_docs: DataFrame | None = None, receipt_docs: DataFrame | None = None,
+                 code_docs: DataFrame | None = None, rpc_replies: DataFrame | None = None,
+                 backfill_requests: DataFrame | None = None, loader=None):
+        self._tables = {
+            name: df
+            for name, df in (
+                ("block_docs", block_docs), ("receipt_docs", receipt_docs), ("code_docs", code_docs),
+                ("rpc_replies", rpc_replies), ("backfill_requests", backfill_requests),
+            )
+            if df is not None
+        }
+        self._loader = loader
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "LandingZone":
         def read(name: str) -> DataFrame:
-            return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+            path = f"{root.rstrip('/')}/{name}.parquet"
+            return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path))
+
+        return cls(loader=read)
+
+    def table(self, name: str) -> DataFrame | None:
+        if name not in self._tables and self._loader is not None:
+            self._tables[name] = self._loader(name)
+        return self._tables.get(name)
+
+    @property
+    def block_docs(self) -> DataFrame:
+        return self.table("block_docs")
+
+    @property
+    def receipt_docs(self) -> DataFrame:
+        return self.table("receipt_docs")
+
+    @property
+    def code_docs(self) -> DataFrame:
+        return self.table("code_docs")
+
+    @property
+    def rpc_replies(self) -> DataFrame | None:
+        return self.table("rpc_replies")
 
-        return cls(
-            block_docs=read("block_docs"),
-            receipt_docs=read("receipt_docs"),
-            code_docs=read("code_docs"),
-            rpc_replies=read("rpc_replies"),
-            backfill_requests=read("backfill_requests"),
-        )
+    @property
+    def backfill_requests(self) -> DataFrame | None:
+        return self.table("backfill_requests")
 
     def docs(self, kind: str) -> DataFrame:
         return {"block": self.block_docs, "receipt": self.receipt_docs, "code": self.code_docs}[kind]
@@ -48,14 +91,13 @@ class LandingZone:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
-    A landing table stored as a few large row groups scans in a few tasks, and the
-    JSON parse that follows would run in those tasks alone.  When the scan has fewer
-    partitions than the default parallelism, the rows are dealt round-robin over
-    that many partitions first; a table of many files or row groups is left as it is,
-    so at scale this adds no shuffle.
+    A landing table stored as a few files scans in a few tasks, and the JSON parse that
+    follows would run in those tasks alone.  When the table has fewer files than the
+    default parallelism, the rows are dealt round-robin over that many partitions
+    first; a table of many files is left as it is, so at scale this adds no shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df
 
