@@ -1,0 +1,2 @@
+-- uses: not_null_counts
+SELECT model, column_name, null_rows FROM not_null_counts WHERE null_rows > 0

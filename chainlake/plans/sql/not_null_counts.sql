@@ -1,0 +1,125 @@
+-- uses: blocks_metrics, address_activity, contract_usage
+-- Null rows of every column declared not null, one row per model and column.
+  SELECT 'fct_blocks' AS model, 'block_hash' AS column_name, count(*) FILTER (WHERE block_hash IS NULL) AS null_rows FROM fct_blocks
+  UNION ALL
+  SELECT 'fct_blocks' AS model, 'block_number' AS column_name, count(*) FILTER (WHERE block_number IS NULL) AS null_rows FROM fct_blocks
+  UNION ALL
+  SELECT 'fct_blocks' AS model, 'block_timestamp' AS column_name, count(*) FILTER (WHERE block_timestamp IS NULL) AS null_rows FROM fct_blocks
+  UNION ALL
+  SELECT 'fct_blocks' AS model, 'miner' AS column_name, count(*) FILTER (WHERE miner IS NULL) AS null_rows FROM fct_blocks
+  UNION ALL
+  SELECT 'fct_transactions' AS model, 'tx_hash' AS column_name, count(*) FILTER (WHERE tx_hash IS NULL) AS null_rows FROM fct_transactions
+  UNION ALL
+  SELECT 'fct_transactions' AS model, 'block_hash' AS column_name, count(*) FILTER (WHERE block_hash IS NULL) AS null_rows FROM fct_transactions
+  UNION ALL
+  SELECT 'fct_transactions' AS model, 'from_address' AS column_name, count(*) FILTER (WHERE from_address IS NULL) AS null_rows FROM fct_transactions
+  UNION ALL
+  SELECT 'fct_transactions' AS model, 'value' AS column_name, count(*) FILTER (WHERE value IS NULL) AS null_rows FROM fct_transactions
+  UNION ALL
+  SELECT 'fct_transactions' AS model, 'gas_price' AS column_name, count(*) FILTER (WHERE gas_price IS NULL) AS null_rows FROM fct_transactions
+  UNION ALL
+  SELECT 'fct_transactions' AS model, 'transaction_index' AS column_name, count(*) FILTER (WHERE transaction_index IS NULL) AS null_rows FROM fct_transactions
+  UNION ALL
+  SELECT 'fct_transactions' AS model, 'tx_timestamp' AS column_name, count(*) FILTER (WHERE tx_timestamp IS NULL) AS null_rows FROM fct_transactions
+  UNION ALL
+  SELECT 'dim_block_details' AS model, 'block_hash' AS column_name, count(*) FILTER (WHERE block_hash IS NULL) AS null_rows FROM dim_block_details
+  UNION ALL
+  SELECT 'dim_block_details' AS model, 'gas_limit' AS column_name, count(*) FILTER (WHERE gas_limit IS NULL) AS null_rows FROM dim_block_details
+  UNION ALL
+  SELECT 'dim_block_details' AS model, 'gas_used' AS column_name, count(*) FILTER (WHERE gas_used IS NULL) AS null_rows FROM dim_block_details
+  UNION ALL
+  SELECT 'dim_block_details' AS model, 'size' AS column_name, count(*) FILTER (WHERE size IS NULL) AS null_rows FROM dim_block_details
+  UNION ALL
+  SELECT 'dim_block_details' AS model, 'difficulty' AS column_name, count(*) FILTER (WHERE difficulty IS NULL) AS null_rows FROM dim_block_details
+  UNION ALL
+  SELECT 'fct_log_events' AS model, 'tx_hash' AS column_name, count(*) FILTER (WHERE tx_hash IS NULL) AS null_rows FROM fct_log_events
+  UNION ALL
+  SELECT 'fct_log_events' AS model, 'log_index' AS column_name, count(*) FILTER (WHERE log_index IS NULL) AS null_rows FROM fct_log_events
+  UNION ALL
+  SELECT 'fct_log_events' AS model, 'address' AS column_name, count(*) FILTER (WHERE address IS NULL) AS null_rows FROM fct_log_events
+  UNION ALL
+  SELECT 'fct_log_events' AS model, 'event_signature' AS column_name, count(*) FILTER (WHERE event_signature IS NULL) AS null_rows FROM fct_log_events
+  UNION ALL
+  SELECT 'fct_log_events' AS model, 'block_number' AS column_name, count(*) FILTER (WHERE block_number IS NULL) AS null_rows FROM fct_log_events
+  UNION ALL
+  SELECT 'dim_addresses' AS model, 'address' AS column_name, count(*) FILTER (WHERE address IS NULL) AS null_rows FROM dim_addresses
+  UNION ALL
+  SELECT 'dim_addresses' AS model, 'address_type' AS column_name, count(*) FILTER (WHERE address_type IS NULL) AS null_rows FROM dim_addresses
+  UNION ALL
+  SELECT 'dim_addresses' AS model, 'first_seen' AS column_name, count(*) FILTER (WHERE first_seen IS NULL) AS null_rows FROM dim_addresses
+  UNION ALL
+  SELECT 'dim_addresses' AS model, 'last_seen' AS column_name, count(*) FILTER (WHERE last_seen IS NULL) AS null_rows FROM dim_addresses
+  UNION ALL
+  SELECT 'dim_addresses' AS model, 'total_transactions' AS column_name, count(*) FILTER (WHERE total_transactions IS NULL) AS null_rows FROM dim_addresses
+  UNION ALL
+  SELECT 'dim_transaction_receipts' AS model, 'tx_hash' AS column_name, count(*) FILTER (WHERE tx_hash IS NULL) AS null_rows FROM dim_transaction_receipts
+  UNION ALL
+  SELECT 'dim_transaction_receipts' AS model, 'status' AS column_name, count(*) FILTER (WHERE status IS NULL) AS null_rows FROM dim_transaction_receipts
+  UNION ALL
+  SELECT 'dim_transaction_receipts' AS model, 'cumulative_gas_used' AS column_name, count(*) FILTER (WHERE cumulative_gas_used IS NULL) AS null_rows FROM dim_transaction_receipts
+  UNION ALL
+  SELECT 'dim_transaction_receipts' AS model, 'effective_gas_price' AS column_name, count(*) FILTER (WHERE effective_gas_price IS NULL) AS null_rows FROM dim_transaction_receipts
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'block_number' AS column_name, count(*) FILTER (WHERE block_number IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'block_timestamp' AS column_name, count(*) FILTER (WHERE block_timestamp IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'miner' AS column_name, count(*) FILTER (WHERE miner IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'gas_used' AS column_name, count(*) FILTER (WHERE gas_used IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'gas_limit' AS column_name, count(*) FILTER (WHERE gas_limit IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'gas_utilization_pct' AS column_name, count(*) FILTER (WHERE gas_utilization_pct IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'transaction_count' AS column_name, count(*) FILTER (WHERE transaction_count IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'unique_addresses' AS column_name, count(*) FILTER (WHERE unique_addresses IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'total_eth_transferred' AS column_name, count(*) FILTER (WHERE total_eth_transferred IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'avg_gas_price' AS column_name, count(*) FILTER (WHERE avg_gas_price IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'blocks_metrics' AS model, 'total_contract_calls' AS column_name, count(*) FILTER (WHERE total_contract_calls IS NULL) AS null_rows FROM blocks_metrics
+  UNION ALL
+  SELECT 'address_activity' AS model, 'address' AS column_name, count(*) FILTER (WHERE address IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'activity_date' AS column_name, count(*) FILTER (WHERE activity_date IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'address_type' AS column_name, count(*) FILTER (WHERE address_type IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'transactions_sent' AS column_name, count(*) FILTER (WHERE transactions_sent IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'transactions_received' AS column_name, count(*) FILTER (WHERE transactions_received IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'contract_calls' AS column_name, count(*) FILTER (WHERE contract_calls IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'total_gas_spent' AS column_name, count(*) FILTER (WHERE total_gas_spent IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'total_eth_sent' AS column_name, count(*) FILTER (WHERE total_eth_sent IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'total_eth_received' AS column_name, count(*) FILTER (WHERE total_eth_received IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'unique_interactions' AS column_name, count(*) FILTER (WHERE unique_interactions IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'first_activity' AS column_name, count(*) FILTER (WHERE first_activity IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'address_activity' AS model, 'last_activity' AS column_name, count(*) FILTER (WHERE last_activity IS NULL) AS null_rows FROM address_activity
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'contract_address' AS column_name, count(*) FILTER (WHERE contract_address IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'usage_date' AS column_name, count(*) FILTER (WHERE usage_date IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'total_calls' AS column_name, count(*) FILTER (WHERE total_calls IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'unique_callers' AS column_name, count(*) FILTER (WHERE unique_callers IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'failed_transactions' AS column_name, count(*) FILTER (WHERE failed_transactions IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'successful_transactions' AS column_name, count(*) FILTER (WHERE successful_transactions IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'total_eth_received' AS column_name, count(*) FILTER (WHERE total_eth_received IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'total_gas_used' AS column_name, count(*) FILTER (WHERE total_gas_used IS NULL) AS null_rows FROM contract_usage
+  UNION ALL
+  SELECT 'contract_usage' AS model, 'daily_active_users' AS column_name, count(*) FILTER (WHERE daily_active_users IS NULL) AS null_rows FROM contract_usage

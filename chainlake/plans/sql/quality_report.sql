@@ -1,0 +1,24 @@
+-- uses: not_null_counts, check_unique, check_relationships, check_accepted_values, check_sequential
+WITH declared(model, column_name, test) AS (
+  VALUES ('stg_transactions', 'tx_hash', 'unique'), ('fct_blocks', 'block_hash', 'unique'),
+         ('fct_transactions', 'tx_hash', 'unique'), ('dim_block_details', 'block_hash', 'unique'),
+         ('dim_addresses', 'address', 'unique'), ('dim_transaction_receipts', 'tx_hash', 'unique'),
+         ('blocks_metrics', 'block_number', 'unique'),
+         ('fct_transactions', 'block_hash', 'relationships'), ('dim_block_details', 'block_hash', 'relationships'),
+         ('fct_log_events', 'tx_hash', 'relationships'), ('dim_transaction_receipts', 'tx_hash', 'relationships'),
+         ('dim_addresses', 'address_type', 'accepted_values'), ('address_activity', 'address_type', 'accepted_values'),
+         ('fct_blocks', 'block_number', 'sequential_values')
+),
+failures AS (
+  SELECT model, column_name, 'unique' AS test, count(*) AS f FROM check_unique GROUP BY 1, 2
+  UNION ALL SELECT model, column_name, 'relationships', sum(occurrences) FROM check_relationships GROUP BY 1, 2
+  UNION ALL SELECT model, column_name, 'accepted_values', count(*) FROM check_accepted_values GROUP BY 1, 2
+  UNION ALL SELECT 'fct_blocks', 'block_number', 'sequential_values', count(*) FROM check_sequential
+),
+report AS (
+  SELECT d.model, d.column_name, d.test, coalesce(f.f, 0)::BIGINT AS failures
+  FROM declared d LEFT JOIN failures f ON d.model = f.model AND d.column_name = f.column_name AND d.test = f.test
+  UNION ALL
+  SELECT model, column_name, 'not_null', null_rows::BIGINT FROM not_null_counts
+)
+SELECT model, column_name, test, failures, failures = 0 AS passed FROM report
