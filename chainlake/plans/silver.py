@@ -163,8 +163,11 @@ def dim_addresses(transactions: DataFrame, codes: DataFrame) -> DataFrame:
         F.max("tx_timestamp").alias("last_seen"),
         F.count(F.lit(1)).alias("total_transactions"),
     )
-    typed = seen.join(known_codes(codes), "address", "left")
-    is_contract = F.coalesce(F.length("code") > 2, F.lit(False))
+    # The contract test is taken before the join, so a model that does not keep the
+    # bytecode itself moves only the flag, never the code, through the join.
+    flagged = known_codes(codes).select("address", "code", (F.length("code") > 2).alias("has_code"))
+    typed = seen.join(flagged, "address", "left")
+    is_contract = F.coalesce(F.col("has_code"), F.lit(False))
     return typed.select(
         "address",
         F.when(is_contract, F.lit("contract")).otherwise(F.lit("eoa")).alias("address_type"),
