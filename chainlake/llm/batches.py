@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from chainlake.session import job_dir, shared_dir
 
-# Characters of text handled at once in a Python task, so memory does not follow the batch size.
-SLICE_CHARS = 4_000_000
+# Characters of text handled at once in a Python task: memory does not follow the batch size, and
+# numpy's temporary arrays stay in the processor's cache.
+SLICE_CHARS = 800_000
 # Rows up to which a join side may be sent to every executor (two or three numbers a row).
 BROADCAST_ROWS = 2_000_000
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -38,15 +39,23 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _next_in_bucket(bands: DataFrame) -> DataFrame:
-    """Each item with the next one of its bucket, in an order that differs from band to band."""
+def _first_pairs(bands: DataFrame) -> DataFrame:
+    """Each item with the next one and with the most central one of its bucket.
+
+    The order of a bucket differs from band to band.  The most central item is the one whose buckets
+    are fullest: that of a text with many altered copies, which may be less like each other.
+    """
     sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    dealt = bands.join(sizes, "band").select(
+    shared = stored(bands.join(sizes, "band"), "shared-buckets")
+    dealt = shared.select(
         "band", "item", F.xxhash64("item", "band").alias("turn"),
         F.pmod(F.xxhash64("band", "item"), F.ceil(F.col("n") / BUCKET_ROWS)).alias("part"),
     )
     order = Window.partitionBy("band", "part").orderBy("turn", "item")
-    return dealt.select("item", F.lead("item").over(order).alias("other")).where("other is not null")
+    following = dealt.select("item", F.lead("item").over(order).alias("other")).where("other is not null")
+    weights = shared.groupBy("item").agg(F.sum("n").alias("weight"))
+    central = shared.where("n > 2").join(weights, "item").groupBy("band").agg(F.max(F.struct("weight", "item"))["item"].alias("other"))
+    return following.unionByName(shared.join(central, "band").where("item != other").select("item", "other"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -62,17 +71,24 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return joined.where(common >= F.lit(threshold) * (F.size("x") + F.size("y") - common) - 1e-9).select("a", "b")
 
 
-def similar_groups(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+def unlikely_distance(similarity: float, coordinates: int) -> float:
+    """Bits in which sketches of that many one-byte coordinates differ for fewer than one similar pair in a thousand."""
+    apart = 1 - similarity  # a coordinate differs so often, and then in four of its bits, with variance two
+    return coordinates * 4 * apart + 3.2 * math.sqrt(coordinates * (18 * apart - 16 * apart * apart))
+
+
+def similar_groups(signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float, coordinates: int) -> DataFrame:
     """Group items that are linked by pairs of at least ``threshold`` similarity sharing a band.
 
-    ``bands`` has one row (band, item) for each band of each distinct item; ``sets_of`` returns
-    (item, codes) for a table of items.  Items without a partner are left out of the result.
+    ``signed`` has (item, bands, sketch) for each distinct item, the sketch of ``coordinates`` bytes; ``sets_of`` returns (item, codes) for
+    a table of items.  Items without a partner are left out of the result.
 
-    First each member of a bucket is compared with its neighbour, in another order for every band,
-    which joins nearly every family into one group.  Then only pairs of one bucket that are still
-    in different groups are compared, so no link is lost and families never yield all their pairs.
+    First each member of a bucket is compared with a neighbour, in another order for every band, and
+    with the bucket's most central member, which joins nearly every family into one group.  Then only pairs of one bucket that are still
+    in different groups are taken, if their sketches differ no more than those of similar items do; so families never yield all their pairs, nor do unlike texts with a common passage.
     """
-    first = stored(_ordered(_next_in_bucket(bands)), "candidate-pairs")
+    bands = signed.select("item", F.explode("bands").alias("band"))
+    first = stored(_ordered(_first_pairs(bands)), "candidate-pairs")
     items = first.select(F.explode(F.array("a", "b")).alias("item")).distinct()
     sets = stored(sets_of(items), "shingle-sets")
     links = stored(_similar(first, sets, threshold), "similar-pairs")
@@ -81,9 +97,13 @@ def similar_groups(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     # Buckets are taken as (band, group, item); an item without a link is a group of its own.
     placed = bands.join(items, "item").join(groups, "item", "left").select("band", "item", F.coalesce("group", "item").alias("group"))
     mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("band")
-    rest = stored(placed.join(mixed, "band"), "mixed-buckets")
-    left = rest.select("band", "item", "group")
-    right = rest.select("band", F.col("item").alias("other"), F.col("group").alias("other_group"))
-    untested = _ordered(left.join(right, "band").where("group < other_group")).join(first, ["a", "b"], "left_anti")
+    rest = stored(placed.join(mixed, "band").join(signed.select("item", "sketch"), "item"), "mixed-buckets")
+    distance = F.lit(0)
+    for i in range(math.ceil(coordinates / 8)):
+        distance = distance + F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))))
+    right = rest.select("band", F.col("item").alias("other"), F.col("group").alias("other_group"), F.col("sketch").alias("other_sketch"))
+    near = (F.col("group") < F.col("other_group")) & (distance <= unlikely_distance(threshold, coordinates))
+    met = rest.withColumnRenamed("band", "bucket").join(right, (F.col("bucket") == F.col("band")) & near)
+    untested = _ordered(met).join(first, ["a", "b"], "left_anti")
     more = stored(_similar(untested, sets, threshold), "similar-pairs")
     return groups if more.isEmpty() else components(links.unionByName(more))

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from chainlake.llm.batches import checked_broadcast, stored, text_slices
 from chainlake.llm.dartminhash import band_keys, signatures, tuned_bands
 from chainlake.llm.groups import similar_groups
-from chainlake.llm.shingles import WordHashes, as_set, windows, with_repeats
+from chainlake.llm.shingles import WordHashes, as_set, whole, windows, with_repeats
 
 WORDS = 5
 SIMILARITY = 0.8
-BAND_ROWS = 5
-RECALL = 0.9999
+BAND_ROWS = 4
+RECALL = 0.9995
 
 
 def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -26,18 +26,18 @@ def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def banded(shingles: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
-    """Band keys of many shingle multisets at once, none of them empty."""
+def banded(shingles: list[np.ndarray], bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys and sketches (a byte of every coordinate, eight to a number) of many shingle multisets, none of them empty."""
     units = [with_repeats(s) for s in shingles]
     owner = np.repeat(np.arange(len(units)), [len(s) for s, _ in units])
-    return band_keys(
-        signatures(np.concatenate([s for s, _ in units]), np.concatenate([r for _, r in units]), owner, len(units), bands * rows),
-        bands, rows,
-    )
+    signature = signatures(np.concatenate([s for s, _ in units]), np.concatenate([r for _, r in units]), owner, len(units), bands * rows)
+    low = np.zeros((len(units), -(-bands * rows // 8) * 8), np.uint8)
+    low[:, : bands * rows] = signature >> np.uint64(56)
+    return band_keys(signature, bands, rows), low.view(np.int64)
 
 
 def document_signatures(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """Per document: doc_id, item (hash of its lower-cased words) and the keys of its bands; no words: nulls."""
+    """Per document: doc_id, item (hash of its lower-cased words) and the keys of its bands and its sketch; no words: nulls."""
     bands = tuned_bands(similarity, RECALL, BAND_ROWS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,13 +45,19 @@ def document_signatures(docs: DataFrame, words: int = WORDS, similarity: float =
         for part in text_slices(batches):
             parts = [hashes.of((t or "").lower().split()) for t in part.column("text").to_pylist()]
             full = np.array([len(p) > 0 for p in parts], bool)
-            items = np.array([windows(p, len(p))[0] if len(p) else 0 for p in parts], np.uint64).view(np.int64)
-            keys = banded([windows(p, words) for p in parts if len(p)], bands, BAND_ROWS) if full.any() else np.zeros(0, np.int64)
+            items = np.array([whole(p) for p in parts], np.int64)
+            keys, sketch = np.zeros(0, np.int64), np.zeros((0, 1), np.int64)
+            if full.any():
+                keys, sketch = banded([windows(p, words) for p in parts if len(p)], bands, BAND_ROWS)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(items, mask=~full), list_array(keys.reshape(-1), full * bands)], ["doc_id", "item", "bands"]
+                [
+                    part.column("doc_id"), pa.array(items, mask=~full), list_array(keys.reshape(-1), full * bands),
+                    list_array(sketch.reshape(-1), full * sketch.shape[1]),
+                ],
+                ["doc_id", "item", "bands", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, item long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, item long, bands array<long>, sketch array<long>")
 
 
 def document_sets(docs: DataFrame, homes: DataFrame, words: int = WORDS) -> DataFrame:
@@ -80,13 +86,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     """
     signed = stored(document_signatures(docs, words, similarity), "document-signatures")
     homes = signed.where("item is not null and doc_id is not null").groupBy("item").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     homes = stored(homes, "distinct-documents")
     groups = similar_groups(
-        homes.select("item", F.explode("bands").alias("band")),
+        homes.select("item", "bands", "sketch"),
         lambda items: document_sets(docs, stored(homes.select("item", "doc_id").join(items, "item"), "compared-documents"), words),
-        similarity,
+        similarity, tuned_bands(similarity, RECALL, BAND_ROWS) * BAND_ROWS,
     )
     placed = signed.join(groups, "item", "left").select("doc_id", F.coalesce("group", "item").alias("group"))
     classes = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))

@@ -13,7 +13,7 @@ from chainlake.llm.batches import checked_broadcast, stored, text_slices
 from chainlake.llm.dartminhash import tuned_bands
 from chainlake.llm.groups import similar_groups
 from chainlake.llm.near_dedup import SIMILARITY, WORDS, banded, list_array
-from chainlake.llm.shingles import WordHashes, as_set, windows
+from chainlake.llm.shingles import WordHashes, as_set, whole, windows
 
 # Shorter lines (headings, greetings, licence lines) repeat by nature and stay.
 LEAST_WORDS = 20
@@ -22,7 +22,7 @@ RECALL = 0.999
 
 
 def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """Every line of at least ``least_words`` words: doc_id, paragraph (line from 0), n_words, item, bands."""
+    """Every line of at least ``least_words`` words: doc_id, paragraph (line from 0), n_words, item, bands, sketch."""
     bands = tuned_bands(similarity, RECALL, BAND_ROWS)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,17 +37,20 @@ def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, similarity: floa
                         lines.append(i)
                         found.append(hashes.of(words))
             if found:
-                keys = banded([windows(w, WORDS) for w in found], bands, BAND_ROWS)
+                keys, sketch = banded([windows(w, WORDS) for w in found], bands, BAND_ROWS)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids, pa.int64()), pa.array(lines, pa.int32()), pa.array([len(w) for w in found], pa.int32()),
-                        pa.array(np.array([windows(w, len(w))[0] for w in found]).view(np.int64)),
+                        pa.array([whole(w) for w in found], pa.int64()),
                         list_array(keys.reshape(-1), np.full(len(found), bands)),
+                        list_array(sketch.reshape(-1), np.full(len(found), sketch.shape[1])),
                     ],
-                    ["doc_id", "paragraph", "n_words", "item", "bands"],
+                    ["doc_id", "paragraph", "n_words", "item", "bands", "sketch"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(split, "doc_id long, paragraph int, n_words int, item long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        split, "doc_id long, paragraph int, n_words int, item long, bands array<long>, sketch array<long>"
+    )
 
 
 def _paragraph_sets(docs: DataFrame, homes: DataFrame) -> DataFrame:
@@ -84,14 +87,14 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, similar
     document.  Other columns are ignored.
     """
     places = stored(paragraphs(docs, least_words, similarity), "paragraphs")
-    distinct = places.groupBy("item").agg(F.min(F.struct("doc_id", "paragraph")).alias("home"), F.first("bands").alias("bands"))
-    distinct = stored(distinct.select("item", "home.doc_id", "home.paragraph", "bands"), "distinct-paragraphs")
+    distinct = places.groupBy("item").agg(F.min(F.struct("doc_id", "paragraph")).alias("home"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    distinct = stored(distinct.select("item", "home.doc_id", "home.paragraph", "bands", "sketch"), "distinct-paragraphs")
     groups = similar_groups(
-        distinct.select("item", F.explode("bands").alias("band")),
-        lambda items: _paragraph_sets(docs, distinct.drop("bands").join(items, "item")),
-        similarity,
+        distinct.select("item", "bands", "sketch"),
+        lambda items: _paragraph_sets(docs, distinct.drop("bands", "sketch").join(items, "item")),
+        similarity, tuned_bands(similarity, RECALL, BAND_ROWS) * BAND_ROWS,
     )
-    placed = places.drop("bands").join(groups, "item", "left").withColumn("group", F.coalesce("group", "item")).drop("item")
+    placed = places.drop("bands", "sketch").join(groups, "item", "left").withColumn("group", F.coalesce("group", "item")).drop("item")
     shared = placed.groupBy("group").agg(
         F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last")
     ).where("first.doc_id < last")

@@ -44,6 +44,11 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def whole(hashes: np.ndarray) -> int:
+    """One signed 64-bit hash of a sequence of word hashes."""
+    return int(np.uint64(xxh3_64_intdigest(hashes.tobytes())).view(np.int64))
+
+
 def with_repeats(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted shingles with the number of equal ones before each, so that a multiset becomes a set."""
     s = np.sort(shingles)
