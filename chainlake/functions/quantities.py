@@ -17,8 +17,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUANTITY_PATTERN = r"^0[xX][0-9a-fA-F]+$"
-_SIGNIFICANT = r"^0[xX]0*([0-9a-fA-F]*)$"
+QUANTITY_PATTERN = r"\A0[xX][0-9a-fA-F]+\z"
+_SIGNIFICANT = r"\A0[xX]0*([0-9a-fA-F]*)\z"
 WEI_TYPE = "decimal(38,0)"
 _TWO_POW_64 = Decimal(2**64)
 

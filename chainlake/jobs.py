@@ -175,6 +175,10 @@ def lookup_raw(spark: SparkSession, root: str) -> DataFrame:
     return raw.lookup_raw(open_warehouse(spark, root).zone)
 
 
+def stg_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return raw.stg_blocks(raw.full_blocks(open_warehouse(spark, root).zone))
+
+
 def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
     return raw.stg_transactions(raw.full_blocks(open_warehouse(spark, root).zone))
 
@@ -445,14 +449,18 @@ def approx_contract_callers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all landings into fresh transaction facts day by day, then rerun (a no-op)."""
+    """Merge the landings that no earlier run has taken into the transaction facts, day by day."""
     from chainlake.streaming.incremental import IncrementalTransactions
 
     zone = open_warehouse(spark, root).zone
-    merger = IncrementalTransactions(spark, job_dir(spark, "incremental_silver_merge"))
-    merger.run(zone.block_docs, zone.receipt_docs)
+    merger = IncrementalTransactions(spark, _lake(spark, root).path("incremental", "transactions"))
     return merger.run(zone.block_docs, zone.receipt_docs)
 
 
+def gas_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    return gold.gas_price_percentiles(wh.tx_facts, wh.dim_transaction_receipts)
+
+
 def sample_blocks(spark: SparkSession, root: str) -> DataFrame:
     return gold.sample_blocks(open_warehouse(spark, root).fct_blocks)

@@ -36,11 +36,9 @@ def _day(c: str) -> F.Column:
 
 def block_times(fct_blocks: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Seconds from each loaded block to the next loaded block (NULL for the last)."""
-    nxt = with_next(
-        fct_blocks.select("block_number", "block_timestamp", "block_hash"),
-        "block_number", ["block_timestamp"], tiebreak=["block_hash"], width=width,
-    )
-    return nxt.select(
+    heights = fct_blocks.groupBy("block_number").agg(F.min("block_timestamp").alias("block_timestamp"))
+    nxt = with_next(heights, "block_number", ["block_timestamp"], width=width).select("block_number", "next_block_timestamp")
+    return fct_blocks.join(nxt, "block_number").select(
         "block_number",
         "block_timestamp",
         (F.unix_seconds("next_block_timestamp") - F.unix_seconds("block_timestamp")).alias("seconds_to_next"),
@@ -428,3 +426,15 @@ def sample_blocks(fct_blocks: DataFrame, n: int = 5) -> DataFrame:
         .orderBy(F.col("block_number").asc(), F.col("block_hash").asc())
         .limit(n)
     )
+
+
+def gas_price_percentiles(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per UTC day: how many transactions have an effective gas price, and its 10th, 50th and 90th percentile.
+
+    The percentiles are prices of the day, off by at most a thousandth of the day's transactions.
+    """
+    prices = receipts.where(F.col("effective_gas_price").isNotNull()).select("tx_hash", "effective_gas_price")
+    days = transactions.where(F.col("tx_timestamp").isNotNull()).select("tx_hash", _day("tx_timestamp").alias("metric_date"))
+    cuts = F.percentile_approx("effective_gas_price", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)), 1000)
+    grouped = days.join(prices, "tx_hash").groupBy("metric_date").agg(F.count(F.lit(1)).alias("priced_transactions"), cuts.alias("p"))
+    return grouped.select("metric_date", "priced_transactions", *(F.col("p")[i].alias(f"gas_price_p{n}") for i, n in enumerate((10, 50, 90))))

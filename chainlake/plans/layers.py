@@ -136,9 +136,8 @@ def silver_from_bronze(lake: Lakehouse, codes: DataFrame) -> dict[str, DataFrame
 
 
 def build_silver(zone: LandingZone, lake: Lakehouse) -> DataFrame:
-    """Write the six silver tables from bronze, writing bronze first if it is absent."""
-    if not all(lake.exists("bronze", t) for t in BRONZE):
-        build_bronze(zone, lake)
+    """Write bronze and then the six silver tables from everything landed so far."""
+    build_bronze(zone, lake)
     models = silver_from_bronze(lake, silver.current_codes(zone.code_docs))
     for name in SILVER:
         lake.write(models[name], "silver", name)
@@ -173,8 +172,8 @@ def publish_gold(lake: Lakehouse, width: int = DEFAULT_WIDTH) -> dict[str, DataF
 
 
 def build_gold(zone: LandingZone, lake: Lakehouse, width: int = DEFAULT_WIDTH) -> DataFrame:
-    if not all(lake.exists("silver", t) for t in SILVER):
-        build_silver(zone, lake)
+    """Rebuild the layers below and publish the marts over them."""
+    build_silver(zone, lake)
     views = publish_gold(lake, width)
     return _union_counts({n: views[n] for n in GOLD}, "table_name")
 
@@ -192,7 +191,6 @@ def _union_counts(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
 
 def full_refresh(zone: LandingZone, lake: Lakehouse, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Bronze, silver, gold, then every declared check, in dependency order."""
-    build_bronze(zone, lake)
     build_silver(zone, lake)
     views = publish_gold(lake, width)
     models = {name: lake.read("silver", name) for name in SILVER}
@@ -246,14 +244,11 @@ def append_blocks_by_day(normalized: DataFrame, lake: Lakehouse, table: str = "b
     """
     incoming = normalized.dropDuplicates(["hash"]).withColumn("block_date", F.to_date("timestamp"))
     if lake.exists("silver", table):
-        present = lake.read("silver", table).select("hash")
+        present = lake.spark.read.schema(incoming.schema).parquet(lake.path("silver", table)).select("hash")
         incoming = incoming.join(present, "hash", "left_anti")
     incoming.write.mode("append").partitionBy("block_date").parquet(lake.path("silver", table))
-    if not lake.exists("silver", table):
-        normalized.limit(0).withColumn("block_date", F.to_date("timestamp")).write.mode("append").partitionBy(
-            "block_date"
-        ).parquet(lake.path("silver", table))
-    stored = lake.read("silver", table)
+    # With the known schema, as an empty table has no file to take one from.
+    stored = lake.spark.read.schema(incoming.schema).parquet(lake.path("silver", table))
     return stored.groupBy("block_date").agg(F.count(F.lit(1)).alias("block_count"))
 
 

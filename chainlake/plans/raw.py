@@ -89,24 +89,23 @@ def quarantine_candidates(zone: LandingZone) -> DataFrame:
     """Current documents that cannot become rows, with the reason and the raw body.
 
     The reason is only worked out for the rejected documents, after the shuffle, so a
-    second JSON parse touches the rare broken documents and nothing else.
+    second JSON parse touches the rare broken documents and nothing else.  Bodies of
+    sound documents are dropped before it.
     """
-    blocks = L.latest(
-        zone.block_docs.select(
-            "object_key", "landed_at", "body",
-            L.is_block(L.block_doc(F.col("body"), fields=("hash", "number"), tx_fields=None), F.col("body")).alias("ok"),
-        )
+    def marked(docs: DataFrame, ok) -> DataFrame:
+        flagged = docs.select("object_key", "landed_at", "body", ok.alias("ok"))
+        return L.latest(flagged.withColumn("body", F.when(~F.col("ok"), F.col("body"))))
+
+    blocks = marked(
+        zone.block_docs,
+        L.is_block(L.block_doc(F.col("body"), fields=("hash", "number"), tx_fields=None), F.col("body")),
     ).select(F.lit("block").alias("kind"), "object_key", "landed_at", "body", "ok")
-    receipts = L.latest(
-        zone.receipt_docs.select(
-            "object_key", "landed_at", "body",
-            L.is_receipt(L.receipt_doc(F.col("body"), fields=("transactionHash",), logs=False), F.col("body")).alias("ok"),
-        )
+    receipts = marked(
+        zone.receipt_docs,
+        L.is_receipt(L.receipt_doc(F.col("body"), fields=("transactionHash",), logs=False), F.col("body")),
     ).select(F.lit("receipt").alias("kind"), "object_key", "landed_at", "body", "ok")
     shape, address, code, parses = L.code_fields(F.col("body"), F.col("object_key"))
-    codes = L.latest(
-        zone.code_docs.select("object_key", "landed_at", "body", (parses & code.isNotNull()).alias("ok"))
-    ).select(F.lit("code").alias("kind"), "object_key", "landed_at", "body", "ok")
+    codes = marked(zone.code_docs, parses & code.isNotNull()).select(F.lit("code").alias("kind"), "object_key", "landed_at", "body", "ok")
     rejected = blocks.unionByName(receipts).unionByName(codes).where(~F.col("ok"))
     return rejected.select("kind", "object_key", _reason(F.col("body")).alias("reason"), "landed_at", "body")
 

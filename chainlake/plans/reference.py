@@ -18,16 +18,12 @@ def _read(name: str) -> str:
     return resources.files("chainlake.plans").joinpath(SQL_DIR, f"{name}.sql").read_text()
 
 
-# Statements that compute a shared intermediate result rather than a job's output.
-PARTS = ("not_null_counts",)
-
-
 def names() -> list[str]:
     """Jobs that have a reference statement."""
     folder = resources.files("chainlake.plans").joinpath(SQL_DIR)
     return sorted(
         p.name[:-4] for p in folder.iterdir()
-        if p.name.endswith(".sql") and p.name[:-4] != BASE and p.name[:-4] not in PARTS
+        if p.name.endswith(".sql") and p.name[:-4] != BASE
     )
 
 

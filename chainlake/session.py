@@ -29,7 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     folder gets a fresh one; on a cluster the folder must be configured.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: the folder that Spark derives from it differs in every session.
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path and sc.master.startswith("local"):
         import tempfile
 

@@ -55,7 +55,7 @@ class LandingZone:
     def open(cls, spark: SparkSession, root: str) -> "LandingZone":
         def read(name: str) -> DataFrame:
             path = f"{root.rstrip('/')}/{name}.parquet"
-            return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path))
+            return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
         return cls(loader=read)
 
@@ -88,20 +88,6 @@ class LandingZone:
         return {"block": self.block_docs, "receipt": self.receipt_docs, "code": self.code_docs}[kind]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A landing table stored as a few files scans in a few tasks, and the JSON parse that
-    follows would run in those tasks alone.  When the table has fewer files than the
-    default parallelism, the rows are dealt round-robin over that many partitions
-    first; a table of many files is left as it is, so at scale this adds no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < target:
-        return df.repartition(target)
-    return df
-
-
 def text(c: Column) -> Column:
     """Empty text means NULL in both dialects."""
     return F.nullif(c, F.lit(""))
@@ -178,7 +164,7 @@ def parsed_current(docs: DataFrame, parse, accept, extra=()) -> DataFrame:
 
 def code_shape(body: Column) -> Column:
     """'object', 'string' or NULL by the first non-blank character of the body."""
-    first = F.substring(F.ltrim(body), 1, 1)
+    first = F.regexp_extract(body, r"\A\s*(\S)", 1)
     return F.when(first == "{", F.lit("object")).when(first == '"', F.lit("string"))
 
 

@@ -1,17 +1,16 @@
 """Incremental merge of new landings into the transaction facts, one UTC day at a time.
 
-Landings newer than the last committed day are taken in day batches, in order.  Each
-batch upserts the block and receipt state by key (a block landing replaces the
-earlier version of its key and that version's transactions; a receipt landing
-replaces the earlier receipt and fills ``gas_used``), then writes the facts derived
-from the state and commits the day.  A stop between the two writes is repaired by
-the next run, which redoes the uncommitted day from the last committed state.
+The merge remembers which landings it has taken, by key and time, so a later run takes
+all others, however late they arrive.  They are merged in day batches, in order.  Each
+batch upserts the block and receipt state by key (a block landing replaces the earlier
+version of its key and that version's transactions; a receipt landing replaces the
+earlier receipt and fills ``gas_used``), then writes the facts derived from the state
+and last of all the landings taken, which commits it.  After a stop the next run redoes
+the uncommitted batch from the last committed state.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,31 +18,26 @@ from chainlake.plans import silver
 from chainlake.streaming.landing_streams import LandingState, with_kind
 from chainlake.streaming.state import VersionedTable, day_batches
 
-_EPOCH = dt.date(1970, 1, 1)
-
-
 class IncrementalTransactions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.state = LandingState(spark, folder)
         self.facts = VersionedTable(spark, f"{folder.rstrip('/')}/fct_transactions")
-
-    def last_committed_day(self) -> dt.date | None:
-        versions = self.facts.committed()
-        return _EPOCH + dt.timedelta(days=versions[-1]) if versions else None
+        self.taken = VersionedTable(spark, f"{folder.rstrip('/')}/taken_landings")
 
     def run(self, block_docs: DataFrame, receipt_docs: DataFrame) -> DataFrame:
         landings = with_kind(block_docs, "block").unionByName(with_kind(receipt_docs, "receipt"))
-        last = self.last_committed_day()
-        if last is not None:
-            landings = landings.where(F.to_date("landed_at") > F.lit(last))
-        for day in day_batches(landings):
-            version = (day - _EPOCH).days
+        versions = self.taken.committed()
+        if versions:
+            landings = landings.join(self.taken.read_versions(versions), ["object_key", "landed_at"], "left_anti")
+        days = day_batches(landings)
+        for version, day in enumerate(days, versions[-1] + 1 if versions else 0):
             batch = landings.where(F.to_date("landed_at") == F.lit(day))
             self.state.apply(batch, version)
             self.facts.write(
                 silver.fct_transactions(self.state.current("block"), self.state.current("receipt")), version
             )
+            self.taken.write(batch.select("object_key", "landed_at").distinct(), version)
         return self.result()
 
     def result(self) -> DataFrame:
