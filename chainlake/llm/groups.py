@@ -97,13 +97,15 @@ def similar_groups(signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     # Buckets are taken as (band, group, item); an item without a link is a group of its own.
     placed = bands.join(items, "item").join(groups, "item", "left").select("band", "item", F.coalesce("group", "item").alias("group"))
     mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("band")
-    rest = stored(placed.join(mixed, "band").join(signed.select("item", "sketch"), "item"), "mixed-buckets")
+    rest = stored(placed.join(mixed, "band").join(signed.select("item", "sketch", "bands"), "item"), "mixed-buckets")
     distance = F.lit(0)
     for i in range(math.ceil(coordinates / 8)):
         distance = distance + F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))))
-    right = rest.select("band", F.col("item").alias("other"), F.col("group").alias("other_group"), F.col("sketch").alias("other_sketch"))
+    right = rest.select("band", F.col("item").alias("other"), F.col("group").alias("other_group"), F.col("sketch").alias("other_sketch"), F.col("bands").alias("other_bands"))
+    # A pair that shares several buckets is taken in the first of them.
+    once = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("band")
     near = (F.col("group") < F.col("other_group")) & (distance <= unlikely_distance(threshold, coordinates))
-    met = rest.withColumnRenamed("band", "bucket").join(right, (F.col("bucket") == F.col("band")) & near)
+    met = rest.withColumnRenamed("band", "bucket").join(right, (F.col("bucket") == F.col("band")) & near & once)
     untested = _ordered(met).join(first, ["a", "b"], "left_anti")
     more = stored(_similar(untested, sets, threshold), "similar-pairs")
     return groups if more.isEmpty() else components(links.unionByName(more))
