@@ -65,3 +65,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed, row
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def hashed_sample(docs: DataFrame, rows: int) -> DataFrame:
+    """The documents of about ``rows`` ids, chosen by hash; only ids are sorted, not texts."""
+    chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.batches import text_slices
+from chainlake.llm.batches import hashed_sample, text_slices
 
 UNKNOWN = "und"
 UNITS = 16
@@ -157,7 +157,7 @@ def train(docs: DataFrame, allowed=None, docs_limit: int = TRAINING_DOCS, words_
     the sample is the same in every run and comes from whole texts.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if allowed is None else allowed))
-    sample = known.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(docs_limit)
+    sample = hashed_sample(known.select("doc_id", "text", "lang"), docs_limit)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

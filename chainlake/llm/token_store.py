@@ -21,7 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm.batches import stored, text_slices
+from chainlake.llm.batches import hashed_sample, stored, text_slices
 from chainlake.llm.tokens import encoder
 
 END = 2
@@ -52,7 +52,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
             yield pa.RecordBatch.from_arrays([pa.array([x.astype(kind).tobytes() for x in tool.encode(part.column("text").to_pylist())])], ["ids"])
 
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
-    sample = short.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("text")
+    sample = hashed_sample(short, SAMPLE_ROWS).select("text")
     samples = [bytes(r.ids) for r in sample.mapInArrow(serialize, "ids binary").collect()]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
     if size < 1024 or len(samples) < 10:
