@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.llm.batches import checkpointed, stored
+from chainlake.llm.shingles import PARITY_BITS
 
 # Members of one bucket that one task sorts; larger buckets are dealt over several tasks.
 BUCKET_ROWS = 20_000
@@ -77,15 +78,24 @@ def unlikely_distance(similarity: float, coordinates: int) -> float:
     return coordinates * 4 * apart + 3.2 * math.sqrt(coordinates * (18 * apart - 16 * apart * apart))
 
 
+def _bits_apart(column: str, numbers: int) -> Column:
+    """In how many bits an array of 64-bit numbers differs from the other row's."""
+    apart = F.lit(0)
+    for i in range(numbers):
+        apart = apart + F.bit_count(F.get(column, F.lit(i)).bitwiseXOR(F.get(f"other_{column}", F.lit(i))))
+    return apart
+
+
 def similar_groups(signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float, coordinates: int) -> DataFrame:
     """Group items that are linked by pairs of at least ``threshold`` similarity sharing a band.
 
-    ``signed`` has (item, bands, sketch) for each distinct item, the sketch of ``coordinates`` bytes; ``sets_of`` returns (item, codes) for
+    ``signed`` has (item, bands, sketch) for each distinct item, the sketch of ``coordinates`` bytes; ``sets_of`` returns (item, codes, parity) for
     a table of items.  Items without a partner are left out of the result.
 
     First each member of a bucket is compared with a neighbour, in another order for every band, and
     with the bucket's most central member, which joins nearly every family into one group.  Then only pairs of one bucket that are still
-    in different groups are taken, if their sketches differ no more than those of similar items do; so families never yield all their pairs, nor do unlike texts with a common passage.
+    in different groups are taken, if their sketches differ no more than those of similar items do and their parities do not
+    prove that they are unlike; so families never yield all their pairs, nor do unlike texts with a common passage.
     """
     bands = signed.select("item", F.explode("bands").alias("band"))
     first = stored(_ordered(_first_pairs(bands)), "candidate-pairs")
@@ -97,15 +107,19 @@ def similar_groups(signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     # Buckets are taken as (band, group, item); an item without a link is a group of its own.
     placed = bands.join(items, "item").join(groups, "item", "left").select("band", "item", F.coalesce("group", "item").alias("group"))
     mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("band")
-    rest = stored(placed.join(mixed, "band").join(signed.select("item", "sketch", "bands"), "item"), "mixed-buckets")
-    distance = F.lit(0)
-    for i in range(math.ceil(coordinates / 8)):
-        distance = distance + F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))))
-    right = rest.select("band", F.col("item").alias("other"), F.col("group").alias("other_group"), F.col("sketch").alias("other_sketch"), F.col("bands").alias("other_bands"))
+    looks = signed.select("item", "sketch", "bands").join(sets.select("item", F.size("codes").alias("n"), "parity"), "item")
+    rest = stored(placed.join(mixed, "band").join(looks, "item"), "mixed-buckets")
+    right = rest.select("band", *(F.col(c).alias(f"other_{c}") for c in ("item", "group", "sketch", "bands", "n", "parity")))
     # A pair that shares several buckets is taken in the first of them.
     once = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("band")
-    near = (F.col("group") < F.col("other_group")) & (distance <= unlikely_distance(threshold, coordinates))
+    # Similar sets differ in no more codes than this.
+    most = F.lit((1 - threshold) / (1 + threshold)) * (F.col("n") + F.col("other_n")) + 1e-9
+    near = (
+        (F.col("group") < F.col("other_group")) & (F.abs(F.col("n") - F.col("other_n")) <= most)
+        & (_bits_apart("parity", PARITY_BITS // 64) <= most)
+        & (_bits_apart("sketch", math.ceil(coordinates / 8)) <= unlikely_distance(threshold, coordinates))
+    )
     met = rest.withColumnRenamed("band", "bucket").join(right, (F.col("bucket") == F.col("band")) & near & once)
-    untested = _ordered(met).join(first, ["a", "b"], "left_anti")
+    untested = _ordered(met.withColumnRenamed("other_item", "other")).join(first, ["a", "b"], "left_anti")
     more = stored(_similar(untested, sets, threshold), "similar-pairs")
     return groups if more.isEmpty() else components(links.unionByName(more))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from chainlake.llm.batches import checked_broadcast, stored, text_slices
 from chainlake.llm.dartminhash import band_keys, signatures, tuned_bands
 from chainlake.llm.groups import similar_groups
-from chainlake.llm.shingles import WordHashes, as_set, whole, windows, with_repeats
+from chainlake.llm.shingles import WordHashes, as_set, parities, whole, windows, with_repeats
 
 WORDS = 5
 SIMILARITY = 0.8
 BAND_ROWS = 4
 RECALL = 0.9995
+SET_ROWS = "item long, codes array<int>, parity array<long>"
 
 
 def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -36,6 +37,16 @@ def banded(shingles: list[np.ndarray], bands: int, rows: int) -> tuple[np.ndarra
     return band_keys(signature, bands, rows), low.view(np.int64)
 
 
+def set_rows(items: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Shingle sets and their parities as rows of SET_ROWS."""
+    parity = parities(sets)
+    columns = [
+        items, list_array(np.concatenate(sets), np.array([len(s) for s in sets])),
+        list_array(parity.reshape(-1), np.full(len(sets), parity.shape[1])),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["item", "codes", "parity"])
+
+
 def document_signatures(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: doc_id, item (hash of its lower-cased words) and the keys of its bands and its sketch; no words: nulls."""
     bands = tuned_bands(similarity, RECALL, BAND_ROWS)
@@ -61,18 +72,15 @@ def document_signatures(docs: DataFrame, words: int = WORDS, similarity: float =
 
 
 def document_sets(docs: DataFrame, homes: DataFrame, words: int = WORDS) -> DataFrame:
-    """(item, codes): the shingle set of the document that stands for each item of ``homes`` (item, doc_id)."""
+    """(item, codes, parity): the shingle set of the document that stands for each item of ``homes`` (item, doc_id)."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part in text_slices(batches):
-            sets = [as_set(windows(hashes.of((t or "").lower().split()), words)) for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("item"), list_array(np.concatenate(sets), np.array([len(s) for s in sets]))], ["item", "codes"]
-            )
+            yield set_rows(part.column("item"), [as_set(windows(hashes.of((t or "").lower().split()), words)) for t in part.column("text").to_pylist()])
 
     chosen = docs.select("doc_id", "text").join(checked_broadcast(homes), "doc_id").select("item", "text")
-    return chosen.mapInArrow(code, "item long, codes array<int>").dropDuplicates(["item"])
+    return chosen.mapInArrow(code, SET_ROWS).dropDuplicates(["item"])
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainlake.llm.batches import checked_broadcast, stored, text_slices
 from chainlake.llm.dartminhash import tuned_bands
 from chainlake.llm.groups import similar_groups
-from chainlake.llm.near_dedup import SIMILARITY, WORDS, banded, list_array
+from chainlake.llm.near_dedup import SET_ROWS, SIMILARITY, WORDS, banded, list_array, set_rows
 from chainlake.llm.shingles import WordHashes, as_set, whole, windows
 
 # Shorter lines (headings, greetings, licence lines) repeat by nature and stay.
@@ -54,7 +54,7 @@ def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, similarity: floa
 
 
 def _paragraph_sets(docs: DataFrame, homes: DataFrame) -> DataFrame:
-    """(item, codes): the shingle set of each paragraph of ``homes`` (item, doc_id, paragraph)."""
+    """(item, codes, parity): the shingle set of each paragraph of ``homes`` (item, doc_id, paragraph)."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -67,13 +67,11 @@ def _paragraph_sets(docs: DataFrame, homes: DataFrame) -> DataFrame:
                         items.append(w["item"])
                         sets.append(as_set(windows(hashes.of(lines[w["paragraph"]].split()), WORDS)))
             if items:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(items, pa.int64()), list_array(np.concatenate(sets), np.array([len(s) for s in sets]))], ["item", "codes"]
-                )
+                yield set_rows(pa.array(items, pa.int64()), sets)
 
     wanted = stored(homes.groupBy("doc_id").agg(F.collect_list(F.struct("item", "paragraph")).alias("wanted")), "compared-paragraphs")
     chosen = docs.select("doc_id", "text").join(checked_broadcast(wanted), "doc_id").select("text", "wanted")
-    return chosen.mapInArrow(code, "item long, codes array<int>").dropDuplicates(["item"])
+    return chosen.mapInArrow(code, SET_ROWS).dropDuplicates(["item"])
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, similarity: float = SIMILARITY) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 CACHED_WORDS = 400_000
+PARITY_BITS = 1024
 _A = np.uint64(0x9E3779B97F4A7C15)
 _B = np.uint64(0xBF58476D1CE4E5B9)
 _C = np.uint64(0x94D049BB133111EB)
@@ -62,3 +63,17 @@ def as_set(shingles: np.ndarray) -> np.ndarray:
     """Distinct 32-bit codes of a shingle multiset; their Jaccard similarity is the weighted one."""
     s, repeat = with_repeats(shingles)
     return np.unique((mix(s + repeat.astype(np.uint64) * _C) >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+
+
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, PARITY_BITS bits as 64-bit numbers: whether an odd number of its codes falls on that bit.
+
+    Two sets differ in at least as many codes as their parities differ in bits.
+    """
+    out = np.zeros((len(sets), PARITY_BITS // 64), np.int64)
+    for i in range(0, len(sets), 1000):
+        some = sets[i : i + 1000]
+        owner = np.repeat(np.arange(len(some)), [len(s) for s in some])
+        odd = np.bincount(owner * PARITY_BITS + (np.concatenate(some) & (PARITY_BITS - 1)), minlength=len(some) * PARITY_BITS) & 1
+        out[i : i + 1000] = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(some), -1)
+    return out

@@ -8,6 +8,7 @@ import pytest
 
 from chainlake.llm import decontamination, jobs, near_dedup, packing, paragraph_dedup, toxicity
 from chainlake.llm.dartminhash import signatures
+from chainlake.llm.shingles import parities
 from chainlake.llm.tokens import encoder, tokenizer_file
 from chainlake.llm.toxicity import fold
 
@@ -38,6 +39,17 @@ def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     assert abs((out[0] == out[1]).mean() - 0.5) < 0.05
 
 
+def test_parities_never_differ_in_more_bits_than_the_sets_do_in_codes():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(-(2**31), 2**31, n).astype(np.int32)) for n in (0, 1, 40, 900, 3000)]
+    sets.append(np.union1d(sets[3][:850], sets[2]))
+    bits = np.unpackbits(parities(sets).view(np.uint8), axis=1).astype(int)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert np.abs(bits[i] - bits[j]).sum() <= len(np.setxor1d(a, b))
+    assert np.abs(bits[3] - bits[5]).sum() > 80
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     texts = _texts(rng, 30)
