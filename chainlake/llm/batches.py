@@ -19,11 +19,11 @@ SLICE_CHARS = 800_000
 BROADCAST_ROWS = 2_000_000
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about SLICE_CHARS of text, one row at least."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds about ``chars`` bytes of text, one row at least."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        chunk = np.cumsum(sizes, dtype=np.int64) // SLICE_CHARS
+        chunk = np.cumsum(sizes, dtype=np.int64) // chars
         cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:

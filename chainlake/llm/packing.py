@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.batches import text_slices
-from chainlake.llm.tokens import encoder
+from chainlake.llm.tokens import ENCODED_CHARS, encoder
 
 CAPACITY = 4096
 END = 2
@@ -73,7 +73,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = E
             rows.clear()
             return pa.RecordBatch.from_arrays(arrays, NAMES)
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, chars=ENCODED_CHARS):
             texts = [t or "" for t in part.column("text").to_pylist()]
             for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder(tokenizer).encode(texts)):
                 ids = np.append(found, np.uint32(end)).astype("<u4")

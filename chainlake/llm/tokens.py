@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-CACHED_WORDS = 800_000
-_OTHER_SPACE = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
+CACHED_WORDS = 1_000_000
+# Characters of text encoded at once: more of them repeat more words.
+ENCODED_CHARS = 4_000_000
+_OTHER_SPACE = re.compile(r"[\x00\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,26 +43,48 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         # Strings such as "<|endoftext|>" in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty memory: word k has the ids from starts[k] on, sizes[k] of them."""
+        self.known: dict[str, int] = {}
+        self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())))
+
+    def _by_words(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts in which every space begins a word."""
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), " ", "\0 "), "\0")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        new = [w for w in distinct if w not in self.known]
+        if new:
+            self._learn(new)
+        word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        sizes = self.sizes[word]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.starts[word] - ends + sizes, sizes) + np.arange(ends[-1])]
+        cuts = np.append(0, ends)[words.offsets.to_numpy()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text; an empty text has none."""
-        split = [t.split(" ") if _plain(t) else None for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words: set[str] = set()
-        for s in split:
-            if s:
-                words.update(s[1:])
-        new = list(words - self.known.keys())
-        self.known.update(zip(new, self.whole([" " + w for w in new])))
-        starts = iter(self.whole([s[0] if s else t for s, t in zip(split, texts)]))
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join([next(starts), *map(get, s[1:] if s else ())]), "<u4") for s in split]
+        plain = [_plain(t) for t in texts]
+        split = [t for t, p in zip(texts, plain) if p]
+        by_words = iter(self._by_words(split) if split else ())
+        others = iter(self.whole([t for t, p in zip(texts, plain) if not p]))
+        return [next(by_words if p else others) for p in plain]
 
 
 @lru_cache(maxsize=2)

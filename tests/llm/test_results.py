@@ -131,3 +131,14 @@ def test_held_out_accuracy(spark, data_root, job, label, column):
     truth = spark.read.parquet(f"{root}/{'documents' if label == 'lang' else 'labels'}.parquet").select("doc_id", label)
     rows = getattr(jobs, job)(spark, root).where("held_out").join(truth, "doc_id").collect()
     assert len(rows) > 500 and np.mean([r[column] == r[label] for r in rows]) > 0.95
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_remembered_words_give_the_ids_of_whole_texts(name):
+    rng = np.random.default_rng(6)
+    # Made-up scraps that a splitter could get wrong.
+    scraps = ["a", "Don't", "'s", "é", "̈x", "\n", "\n\n", " ", "\t", "\0", "<|endoftext|>", "12 3", "日本", "!!", "\xa0", "I'll"]
+    texts = ["", " ", *("".join(rng.choice(scraps) + rng.choice([" ", ""]) for _ in range(n % 12)) for n in range(600))]
+    tool = encoder(tokenizer_file(name))
+    for _ in range(2):
+        assert [x.tolist() for x in tool.encode(texts)] == [e.ids for e in tool.tokenizer.encode_batch(texts, add_special_tokens=False)]
