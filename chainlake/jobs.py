@@ -357,7 +357,7 @@ def receipt_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def elt_preview_run(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch ten heights, land them indented, snapshot the raw tables once, preview."""
+    """Fetch ten heights, land them indented, snapshot the raw tables once and print the first five heights."""
     zone = open_warehouse(spark, root).zone
     lake = _lake(spark, root)
     out = lake.write(ingest.elt_preview_run(zone, _replay(zone)), "runs", "elt_preview_run")
@@ -366,7 +366,9 @@ def elt_preview_run(spark: SparkSession, root: str) -> DataFrame:
     _land(lake, fetched.select(block_key(F.col("block_number")).alias("object_key"),
                                F.col("fetched_at").alias("landed_at"), indented.alias("body")), "block_docs")
     layers.snapshot_raw_tables(zone, lake)
-    return out.select("block_number", "source", "block_hash")
+    heights = out.select("block_number", "source", "block_hash")
+    heights.orderBy("block_number").show(5, truncate=False)
+    return heights
 
 
 # ---------------------------------------------------------------- layer runs

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from chainlake import jobs
 from chainlake.plans import ingest
 from chainlake.session import prepare
 from chainlake.sources import rpc
@@ -130,3 +131,9 @@ def test_code_fetch_of_string_results(spark):
     assert got == {G.C: ("fetched", 3, 6, True)}
     landed = {x.object_key: x.source for x in ingest.write_raw(zone).collect()}
     assert landed[G.code_key(G.C)] == "fetched"
+
+
+def test_preview_run_prints_five_heights(spark, sf001, capsys):
+    rows = jobs.elt_preview_run(spark, sf001).collect()
+    shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|") and "block_number" not in line]
+    assert [int(line.split("|")[1]) for line in shown] == sorted(r.block_number for r in rows)[:5]
