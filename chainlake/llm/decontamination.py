@@ -1,37 +1,30 @@
-"""Benchmark passages in training texts, found by spaced seeds and verified word by word."""
+"""Benchmark passages in training texts, found by pairs of near words and verified word by word."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.batches import checked_broadcast, stored
 from chainlake.llm.words import flat
 
-# Words under a 1 must agree, words under a 0 may differ.
-MASKS = ("11011011", "11100111")
+# Shorter passages are too short to tell.
+LEAST_WORDS = 8
 # A passage counts as leaked if a text repeats this share of its words in place, or so many of them.
 SHARE, WORDS = 0.8, 20
 
 
-def _seeds(hashes: Column) -> Column:
-    """Hashes of all windows under each mask, one mask after the other; none for shorter texts."""
-    span = len(MASKS[0])
-    starts = F.when(F.size(hashes) >= span, F.sequence(F.lit(0), F.size(hashes) - span)).otherwise(F.array().cast("array<int>"))
-    under = lambda k, mask: F.transform(
-        starts, lambda i: F.xxhash64(F.lit(k), *(F.get(hashes, i + at) for at, must in enumerate(mask) if must == "1"))
-    )
-    return F.concat(*(under(k, mask) for k, mask in enumerate(MASKS)))
-
-
-def _hits(table: DataFrame, key: str) -> DataFrame:
-    """(key, at, seed): every seed of every text with the word it starts at; a null seed for short texts.
+def _hits(table: DataFrame, key: str, gaps: int) -> DataFrame:
+    """(key, at, seed): every pair of words up to ``gaps`` apart with the place of its first word; null seeds at the end of a text.
 
     The outer explode keeps Spark from filtering on the seeds first, which would compute them twice.
     """
     hashed = table.select(key, F.transform(F.split(flat(F.col("text")), " "), lambda w: F.xxhash64(w)).alias("h"))
-    seeds = hashed.select(key, _seeds(F.col("h")).alias("seeds"))
-    each = seeds.select(key, (F.size("seeds") / len(MASKS)).cast("int").alias("n"), F.posexplode_outer("seeds").alias("at", "seed"))
+    pairs = lambda gap: F.transform(
+        "h", lambda x, i: F.when(i + gap < F.size("h"), F.xxhash64(F.lit(gap), x, F.get("h", i + gap)))
+    )
+    seeds = hashed.select(key, F.size("h").alias("n"), F.concat(*(pairs(gap) for gap in range(1, gaps + 1))).alias("seeds"))
+    each = seeds.select(key, "n", F.posexplode_outer("seeds").alias("at", "seed"))
     return each.select(key, (F.col("at") % F.col("n")).alias("at"), "seed")
 
 
@@ -43,13 +36,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, word
     not count.  Passages under eight words are too short to tell and are not looked for, nor are null
     texts.  Rows that repeat an id count as one text each and give one row together.  Rows without an
     id are ignored, and so are other columns.
+
+    No leak is missed.  If ``e`` of ``n`` words are equal, the ``e - 1`` steps from one to the next pass over
+    ``n - e`` others at most, so no more than ``(n - e) // gaps`` of the steps are longer than ``gaps``; each
+    other step is a pair that both texts have in place.  Only places with that many pairs are compared.
     """
-    sound = benchmark.where("item_id is not null and text is not null")
-    seeds = stored(_hits(sound, "item_id").select("item_id", F.col("at").alias("item_at"), "seed").where("seed is not null").distinct(), "benchmark-seeds")
+    item = F.split(flat(F.col("text")), " ")
+    sound = benchmark.where("item_id is not null and text is not null").where(F.size(item) >= LEAST_WORDS)
+    needed = lambda n: F.least(F.ceil(n * share), F.lit(words))
+    # One number: the longest step that any item must allow.
+    n = F.size(item)
+    gaps = sound.agg(F.max(F.floor((n - 1) / F.greatest(needed(n) - 1, F.lit(1))))).first()[0] or 1
+    seeds = stored(_hits(sound, "item_id", gaps).select("item_id", F.col("at").alias("item_at"), "seed").where("seed is not null").distinct(), "benchmark-seeds")
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    hits = _hits(texts, "doc_id").join(checked_broadcast(seeds), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
-    items = sound.select("item_id", F.split(flat(F.col("text")), " ").alias("item"))
-    placed = hits.distinct().join(items.select("item_id", F.size("item").alias("n")), "item_id")
+    hits = _hits(texts, "doc_id", gaps).join(checked_broadcast(seeds), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
+    items = sound.select("item_id", item.alias("item"))
+    pairs = needed(F.col("n")) - 1 - F.floor((F.col("n") - needed(F.col("n"))) / gaps)
+    counted = hits.groupBy("doc_id", "item_id", "start").agg(F.count(F.lit(1)).alias("pairs"))
+    placed = counted.join(items.select("item_id", F.size("item").alias("n")), "item_id").where(F.col("pairs") >= pairs).drop("pairs")
     by_doc = stored(placed.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "start", "n")).alias("hits")), "benchmark-hits")
 
     # Only the stretch beside each hit is compared, so a long text is not repeated for each of its hits.
@@ -62,10 +66,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, word
     skipped = F.greatest(-F.col("start"), F.lit(0))
     equal = F.zip_with("part", F.slice("item", skipped + 1, F.size("part")), lambda a, b: a == b)
     matched = F.size(F.filter(equal, lambda x: x))
-    enough = F.least(F.ceil(F.size("item") * share), F.lit(words))
     best = F.max(F.struct(F.col("n_matched"), -F.col("start"), F.col("n_words"))).alias("best")
     return (
-        compared.where(matched >= enough).select("doc_id", "item_id", "start", F.size("item").alias("n_words"), matched.alias("n_matched"))
+        compared.where(matched >= needed(F.size("item"))).select("doc_id", "item_id", "start", F.size("item").alias("n_words"), matched.alias("n_matched"))
         .groupBy("doc_id", "item_id").agg(best)
         .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.n_words", "best.n_matched")
     )

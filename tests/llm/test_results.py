@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -86,6 +87,19 @@ def test_leaks_with_substituted_words_are_found(spark):
     assert found == {(i, i, 120, 30 - i) for i in range(5)}
 
 
+def test_leaks_are_found_whichever_words_are_substituted(spark):
+    rng = np.random.default_rng(7)
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in [*range(8, 21), 64]}
+    # Every choice of as many substituted words as a short item may have, and 20 equal words spread over a long one.
+    changes = [(n, c) for n in range(8, 21) for c in combinations(range(n), n // 5)]
+    changes += [(64, [k for k in range(64) if k not in kept]) for kept in (range(0, 60, 3), *(rng.choice(64, 20, replace=False) for _ in range(50)))]
+    rows = [(i, " ".join(["before", *(f"x{k}" if k in c else w for k, w in enumerate(items[n])), "after"])) for i, (n, c) in enumerate(changes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.n_matched) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, n, 1, n - len(c)) for i, (n, c) in enumerate(changes)}
+
+
 def test_packing_gives_every_id_back(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 99, n)) for n in rng.integers(1, 3000, 60)]
