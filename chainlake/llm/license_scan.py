@@ -14,7 +14,7 @@ from chainlake.llm.words import count_words, flat
 # Phrases that name a licence by themselves, as words, with the label each gives.
 PHRASES = {"apache license version 2": "apache-2", "cc by nc": "cc-by-nc", "under the mit license": "mit"}
 
-# Notices by label.  A line matches if it has enough of a notice's different words, in any order.
+# Notices by label.  A stretch of text matches if it has enough of a notice's different words, in any order.
 TEMPLATES = [
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     ("apache-2", "you may not use this file except in compliance with the License"),
@@ -29,6 +29,8 @@ TEMPLATES = [
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 CONTAINMENT = 0.8
+# A notice's words may spread over so many times its length, for names and other words put in.
+SPREAD = 1.5
 
 
 def words_of(text: str) -> set[str]:
@@ -36,11 +38,15 @@ def words_of(text: str) -> set[str]:
 
 
 def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every line that holds at least that share of a template's words: doc_id, line, label, containment.
+    """Every place with at least that share of a template's words close together: doc_id, block, label, containment.
+
+    Close together means in a run of SPREAD times the template's number of words; line breaks do not
+    count.  Blocks are twice as long as the longest such run and overlap by half, so that every run lies
+    whole in some block.
 
     The join is exact.  Words that no template has cannot add to an overlap and are left out first.
-    The others are ordered from the rarest in all texts to the most frequent, so a line and a
-    template that overlap enough share a word among the first few of both (prefix filter); lines
+    The others are ordered from the rarest in all texts to the most frequent, so a block and a
+    template that overlap enough share a word among the first few of both (prefix filter); blocks
     with too few words (length filter) and words that come too late for enough common ones to follow
     (positional filter) are dropped before the words are compared.
     """
@@ -48,33 +54,40 @@ def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     sets = [(label, words_of(text)) for label, text in templates]
     needed = [math.ceil(containment * len(words) - 1e-9) for _, words in sets]
     vocabulary = sorted(set().union(*(words for _, words in sets)))
-    lines = docs.where("text is not null and doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n", -1)).alias("line", "text"))
-    own = lambda order: F.array_intersect(F.array(*map(F.lit, order)), F.split(flat(F.col("text")), " "))
+    runs = [int(SPREAD * len(re.findall("[0-9a-z]+", text.lower()))) for _, text in templates]
+    step = max(runs)
+    texts = docs.where("text is not null and doc_id is not null").select("doc_id", F.split(flat(F.col("text")), " ").alias("all"))
+    own = lambda order, words: F.array_intersect(F.array(*map(F.lit, order)), words)
     # Outer explodes keep Spark from filtering on the arrays first, which would compute them twice.
-    counted = lines.select(F.explode_outer(own(vocabulary)).alias("word")).groupBy("word").count()
+    counted = texts.select(F.explode_outer(own(vocabulary, F.col("all"))).alias("word")).groupBy("word").count()
     # At most one row for each word of the templates.
     frequency = {r.word: r["count"] for r in counted.collect()}
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
 
     entries = []
-    for (label, words), need in zip(sets, needed):
+    for (label, words), need, run in zip(sets, needed, runs):
         ranked = sorted(words, key=order.index)
         for i, word in enumerate(ranked[: len(ranked) - need + 1]):
             entries.append(F.struct(
                 F.lit(word).alias("word"), F.lit(i).alias("i"), F.lit(label).alias("label"),
-                F.lit(need).alias("need"), F.array(*map(F.lit, ranked)).alias("template"),
+                F.lit(need).alias("need"), F.lit(run).alias("run"), F.array(*map(F.lit, ranked)).alias("template"),
             ))
     # The templates are an argument, not data, so their size does not grow with the corpus.
     index = F.broadcast(spark.range(1).select(F.inline(F.array(*entries))))
-    blocks = lines.select("doc_id", "line", own(order).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - step, F.lit(1)), F.lit(step))
+    cut = texts.select("doc_id", F.posexplode_outer(F.transform(starts, lambda i: F.slice("all", i, 2 * step))).alias("block", "part"))
+    blocks = cut.select("doc_id", "block", "part", own(order, F.col("part")).alias("words"))
     prefix = F.slice("words", F.lit(1), F.greatest(F.size("words") - (min(needed) - 1), F.lit(0)))
     rest = lambda at, words: F.size(words) - F.col(at)
     return (
-        blocks.select("doc_id", "line", "words", F.posexplode_outer(prefix).alias("j", "word")).join(index, "word")
+        blocks.select("doc_id", "block", "part", "words", F.posexplode_outer(prefix).alias("j", "word")).join(index, "word")
         .where((rest("j", "words") >= F.col("need")) & (rest("i", "template") >= F.col("need")))
-        .withColumn("common", F.size(F.array_intersect("words", "template")))
+        .where(F.size(F.array_intersect("words", "template")) >= F.col("need"))
+        .withColumn("common", F.array_max(F.transform(
+            F.sequence(F.lit(1), F.size("part")), lambda i: F.size(F.array_intersect(F.slice("part", i, F.col("run")), "template"))
+        )))
         .where("common >= need")
-        .select("doc_id", "line", "label", (F.col("common") / F.size("template")).alias("containment"))
+        .select("doc_id", "block", "label", (F.col("common") / F.size("template")).alias("containment"))
     )
 
 
@@ -82,10 +95,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licences named in every document, one row each.
 
     Columns: doc_id, n_words, n_base (places of PHRASES), first_word and last_word (where the first
-    and last of them start, in words from 0, else null), base_labels, labels (with those of matching
-    lines), score (1 with a phrase, else the largest containment of a template found, else 0).
+    and last of them start, in words from 0, else null), base_labels, labels (with those of notices
+    found), score (1 with a phrase, else the largest containment of a template found, else 0).
     Labels are sorted and joined by commas.  Null and empty texts have no words.  Rows that repeat a
-    doc_id are all returned and share the labels of matching lines.  Other columns are ignored.
+    doc_id are all returned and share the labels of notices found.  Other columns are ignored.
     """
     phrase = f"(?<= )(?:{'|'.join(PHRASES)})(?= )"
     padded = docs.select("doc_id", F.concat(F.lit(" "), flat(F.col("text")), F.lit(" ")).alias("t"))
@@ -102,7 +115,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(some, index(first)).alias("first_word"), F.when(some, index(last)).alias("last_word"),
         F.array_compact(F.array(*(F.when(found, F.lit(PHRASES[p])) for p, found in has.items()))).alias("base"),
     )
-    found = stored(matching_blocks(docs), "licence-lines").groupBy("doc_id").agg(
+    found = stored(matching_blocks(docs), "licence-blocks").groupBy("doc_id").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("best")
     )
     text = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")

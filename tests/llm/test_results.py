@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from chainlake.llm import decontamination, jobs, near_dedup, packing, paragraph_dedup, toxicity
+from chainlake.llm import decontamination, jobs, license_scan, near_dedup, packing, paragraph_dedup, toxicity
 from chainlake.llm.dartminhash import signatures
 from chainlake.llm.shingles import parities
 from chainlake.llm.tokens import encoder, tokenizer_file
@@ -100,6 +100,23 @@ def test_leaks_are_found_whichever_words_are_substituted(spark):
     assert found == {(i, n, 1, n - len(c)) for i, (n, c) in enumerate(changes)}
 
 
+def test_notices_are_found_wherever_their_lines_break(spark):
+    notices = {
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+        "gpl": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    }
+    # Made-up source files: each notice after so many other words, in comment lines of six words.
+    rows, labels = [], {}
+    for before in range(0, 120, 7):
+        for label, notice in notices.items():
+            words = [f"name{k}" for k in range(before)] + notice.split() + ["code"] * 30
+            labels[len(rows)] = label
+            rows.append((len(rows), "\n".join("# " + " ".join(words[i : i + 6]) for i in range(0, len(words), 6))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == labels
+
+
 def test_packing_gives_every_id_back(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 99, n)) for n in rng.integers(1, 3000, 60)]
