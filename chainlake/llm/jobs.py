@@ -43,8 +43,8 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat across documents."""
-    return paragraph_dedup.repeated_paragraphs(read_table(spark, folder, "documents"))
+    """Paragraphs and passages that repeat across documents."""
+    return paragraph_dedup.repeated_text(read_table(spark, folder, "documents"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from chainlake.llm.batches import checked_broadcast, stored, text_slices
 from chainlake.llm.dartminhash import tuned_bands
 from chainlake.llm.groups import similar_groups
 from chainlake.llm.near_dedup import SET_ROWS, SIMILARITY, WORDS, banded, list_array, set_rows
+from chainlake.llm.passages import cut, shared_passages
 from chainlake.llm.shingles import WordHashes, as_set, whole, windows
 
 # Shorter lines (headings, greetings, licence lines) repeat by nature and stay.
@@ -103,14 +104,36 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, similar
     )
 
 
+def _lines_and_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Repeated paragraphs, the lines to remove of each document (doc_id, gone), and the passages that the rest shares."""
+    lines = stored(repeated_paragraphs(docs), "repeated-paragraphs")
+    gone = stored(lines.where("removed").groupBy("doc_id").agg(F.collect_set("paragraph").alias("gone")), "removed-paragraphs")
+    return lines, gone, stored(shared_passages(docs, gone), "shared-passages")
+
+
+def repeated_text(docs: DataFrame) -> DataFrame:
+    """Repeated paragraphs, and passages that stand word for word in several documents inside other lines or over many.
+
+    Columns as in repeated_paragraphs, and start: the passage's first word in the document, from 0, null for
+    a whole paragraph.  A passage's paragraph is the line where it starts.  Removed paragraphs are not
+    searched for passages.
+    """
+    lines, _, passages = _lines_and_passages(docs)
+    return lines.withColumn("start", F.lit(None).cast("int")).unionByName(passages)
+
+
 def drop_repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """The documents without repeated paragraphs, but for the first place of each.
+    """The documents without repeated paragraphs and passages, but for the first place of each.
 
     ``n_chars``, if there, follows the new text.  A document that loses all its text goes.
     """
-    gone = repeated_paragraphs(docs).where("removed").groupBy("doc_id").agg(F.collect_set("paragraph").alias("_gone"))
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(checked_broadcast(stored(gone, "removed-paragraphs")), "doc_id", "left")
+    _, gone, passages = _lines_and_passages(docs)
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words", "removed")).alias("spans"), F.max("removed").alias("any")).where("any")
+    changes = stored(gone.join(spans.drop("any"), "doc_id", "full").select("doc_id", F.struct("gone", "spans").alias("_gone")), "text-changes")
+    joined = docs.join(checked_broadcast(changes), "doc_id", "left")
+    left = F.udf(lambda text, gone, spans: None if text is None else cut(text, gone, spans), "string")(
+        F.when(F.col("_gone").isNotNull(), F.col("text")), "_gone.gone", "_gone.spans"
+    )
     out = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

@@ -77,6 +77,18 @@ def test_repeated_paragraphs_are_cut_from_all_documents_but_the_first(spark):
     assert left == {0: rows[0][1]} | {i: f"{own[i]}\nshort line" for i in range(1, 6)}
 
 
+def test_passages_inside_other_lines_are_found_and_cut(spark):
+    rng = np.random.default_rng(8)
+    own, shared = _texts(rng, 8, 80), _texts(rng, 1, 50)[0].split()
+    wrapped = "\n".join(" ".join(shared[i : i + 9]) for i in range(0, 50, 9))
+    rows = [(0, f"{own[0]} {' '.join(shared)} {own[1]}"), (1, f"{own[2]} {' '.join(shared)} {own[3]}"), (2, f"{own[4]}\n{wrapped}\n{own[5]}"), (3, f"{own[6]} {' '.join(shared[1:])} {own[7]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.paragraph, r.n_words, r.first_doc_id, r.removed) for r in paragraph_dedup.repeated_text(docs).collect()}
+    assert found == {(0, 80, 0, 50, 0, False), (1, 80, 0, 50, 0, True), (2, 80, 1, 50, 0, True)}
+    left = {r.doc_id: r.text for r in paragraph_dedup.drop_repeated_paragraphs(docs).collect()}
+    assert left == {0: rows[0][1], 1: f"{own[2]} {own[3]}", 2: f"{own[4]}\n{own[5]}", 3: rows[3][1]}
+
+
 def test_leaks_with_substituted_words_are_found(spark):
     rng = np.random.default_rng(4)
     items, texts = _texts(rng, 5, 30), _texts(rng, 10)
