@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm import (
-    decontamination, language_id, license_scan, near_dedup, packing, paragraph_dedup, perplexity, quality_classifier, token_store, toxicity,
+    decontamination, language_id, license_scan, near_dedup, packing, paragraph_dedup, perplexity, pieces, quality_classifier, ranked_search,
+    token_store, toxicity,
 )
 from chainlake.llm.batches import in_fold, read_table
 from chainlake.llm.tokens import tokenizer_file
@@ -98,3 +99,18 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = language_id.identify(docs, language_id.train(docs, ~in_fold(3, 1)))
     return found.select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for each benchmark item."""
+    return ranked_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of all documents and the texts they give back, as checksums."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    out = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, folder, "documents"), model), model)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return out.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
