@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 # Characters of text encoded at once: more of them repeat more words.
-ENCODED_CHARS = 4_000_000
+ENCODED_CHARS = 2_000_000
 _OTHER_SPACE = re.compile(r"[\x00\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 
 
@@ -34,15 +34,17 @@ class TextEncoder:
 
     Both kinds of vocabulary used here split a text before a single space between two visible
     characters, so the words between such spaces are encoded once and their ids remembered.  A text
-    with any other white space next to a space goes through the tokenizer whole.
+    with any other white space next to a space goes through the tokenizer whole.  A string in a text that
+    names a special token of the file, such as "<|endoftext|>", gives that token's id, as the library does.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Strings such as "<|endoftext|>" in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # What all strings such as "<|endoftext|>" start with; a text that holds it goes through the tokenizer whole.
+        self.mark = os.path.commonprefix(added) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -80,7 +82,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text; an empty text has none."""
-        plain = [_plain(t) for t in texts]
+        plain = [_plain(t) and (self.mark is None or self.mark not in t) for t in texts]
         split = [t for t, p in zip(texts, plain) if p]
         by_words = iter(self._by_words(split) if split else ())
         others = iter(self.whole([t for t, p in zip(texts, plain) if not p]))
