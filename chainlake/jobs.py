@@ -2,53 +2,67 @@
 
 A landing-zone folder holds the Parquet tables ``block_docs``, ``receipt_docs``,
 ``code_docs``, ``rpc_replies`` and ``backfill_requests``.  Every function returns a
-lazy DataFrame; nothing is collected to the driver.
+DataFrame; nothing is collected to the driver.  Bronze and silver models are written as
+tables the first time that a job needs them, and every job above reads those.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.keys import block_key, code_key, receipt_key
 from chainlake.functions.quantities import hex_to_long
 from chainlake.plans import block_tables, gold, ingest, layers, quality, raw, silver
+from chainlake.plans.lakehouse import Lakehouse
 from chainlake.plans.warehouse import Warehouse
 from chainlake.session import job_dir, prepare, shared_dir
 from chainlake.sources import rpc
 from chainlake.sources.landing import LandingZone
 
 
+def open_lake(spark: SparkSession, root: str) -> Lakehouse:
+    """The warehouse folder for one landing zone, under the cluster's shared folder.
+
+    The folder is named after the landing zone, so any later session on the same zone
+    finds the tables of this one.
+    """
+    digest = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return Lakehouse(spark, f"{shared_dir(spark)}/chainlake/warehouse/{digest}")
+
+
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     prepare(spark)
-    return Warehouse(LandingZone.open(spark, root))
+    return Warehouse(LandingZone.open(spark, root), lake=open_lake(spark, root))
 
 
 # ---------------------------------------------------------------- silver
 
 
 def fct_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).fct_blocks
+    return open_warehouse(spark, root).publish("silver", "fct_blocks")
 
 
 def fct_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).fct_transactions
+    return open_warehouse(spark, root).publish("silver", "fct_transactions")
 
 
 def dim_transaction_receipts(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).dim_transaction_receipts
+    return open_warehouse(spark, root).publish("silver", "dim_transaction_receipts")
 
 
 def fct_log_events(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).fct_log_events
+    return open_warehouse(spark, root).publish("silver", "fct_log_events")
 
 
 def dim_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).dim_addresses
+    return open_warehouse(spark, root).publish("silver", "dim_addresses")
 
 
 def dim_block_details(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).dim_block_details
+    return open_warehouse(spark, root).publish("silver", "dim_block_details")
 
 
 def normalized_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +97,7 @@ def daily_new_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).daily_metrics
+    return open_warehouse(spark, root).publish("gold", "daily_metrics")
 
 
 def block_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +105,7 @@ def block_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blocks_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).blocks_metrics
+    return open_warehouse(spark, root).publish("gold", "blocks_metrics")
 
 
 def daily_sent(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +129,7 @@ def address_lifetime(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_activity(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).address_activity
+    return open_warehouse(spark, root).publish("gold", "address_activity")
 
 
 def flag_contract_calls(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +154,7 @@ def most_called_function(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_usage(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).contract_usage
+    return open_warehouse(spark, root).publish("gold", "contract_usage")
 
 
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -176,15 +190,15 @@ def lookup_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return raw.stg_blocks(raw.full_blocks(open_warehouse(spark, root).zone))
+    return open_warehouse(spark, root).publish("bronze", "stg_blocks")
 
 
 def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return raw.stg_transactions(raw.full_blocks(open_warehouse(spark, root).zone))
+    return open_warehouse(spark, root).publish("bronze", "stg_transactions")
 
 
 def stg_transaction_receipts(spark: SparkSession, root: str) -> DataFrame:
-    return raw.stg_transaction_receipts(raw.full_receipts(open_warehouse(spark, root).zone))
+    return open_warehouse(spark, root).publish("bronze", "stg_transaction_receipts")
 
 
 # ---------------------------------------------------------------- block tables and star schema
@@ -211,15 +225,15 @@ def block_running_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_fact(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).transaction_fact
+    return open_warehouse(spark, root).publish("star", "transaction_fact")
 
 
 def block_dim(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).block_dim
+    return open_warehouse(spark, root).publish("star", "block_dim")
 
 
 def account_dim(spark: SparkSession, root: str) -> DataFrame:
-    return open_warehouse(spark, root).account_dim
+    return open_warehouse(spark, root).publish("star", "account_dim")
 
 
 # ---------------------------------------------------------------- data quality
@@ -247,32 +261,19 @@ def check_sequential(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All 76 checks, written as a table; the documents are parsed once for the ten models."""
-    wh = open_warehouse(spark, root).checkpointed()
-    report = quality.quality_report(wh.models(), wh.width)
-    return layers.Lakehouse(spark, job_dir(spark, "quality_report")).write(report, "quality", "quality_report")
+    """All 76 checks over the stored models, written as a table."""
+    wh = open_warehouse(spark, root)
+    return wh.tables.write(quality.quality_report(wh.models(), wh.width), "quality", "quality_report")
 
 
 # ---------------------------------------------------------------- loader
 
 
-def _lake(spark: SparkSession, root: str) -> layers.Lakehouse:
-    """The warehouse folder for one landing zone, under the cluster's shared folder.
-
-    The folder is named after the landing zone, so a rerun on the same zone finds the
-    tables of the previous run.
-    """
-    import hashlib
-
-    digest = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    return layers.Lakehouse(spark, f"{shared_dir(spark)}/chainlake/warehouse/{digest}")
-
-
 def _replay(zone: LandingZone) -> rpc.ReplayEndpoint:
     return rpc.ReplayEndpoint(zone.rpc_replies)
 
 
-def _land(lake: layers.Lakehouse, docs: DataFrame, folder: str) -> None:
+def _land(lake: Lakehouse, docs: DataFrame, folder: str) -> None:
     """Append fetched documents to the landing folder of their entity."""
     docs.write.mode("append").parquet(lake.path("landing", folder))
 
@@ -292,7 +293,7 @@ def receipt_addresses(spark: SparkSession, root: str) -> DataFrame:
 def split_rpc_responses(spark: SparkSession, root: str) -> DataFrame:
     """Classify every reply; the raw replies are kept and split into two tables."""
     zone = open_warehouse(spark, root).zone
-    lake = _lake(spark, root)
+    lake = open_lake(spark, root)
     kept = lake.write(zone.rpc_replies, "rpc", "replies")
     classified = rpc.classify(kept)
     lake.write(classified.where("ok").select("call_id", "method", "request_key", "result", "requested_at"), "rpc", "results")
@@ -302,7 +303,7 @@ def split_rpc_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:
     zone = open_warehouse(spark, root).zone
-    lake = _lake(spark, root)
+    lake = open_lake(spark, root)
     out = lake.write(ingest.fetch_blocks(zone, _replay(zone)), "runs", "fetch_blocks")
     _land(lake, ingest.fetched_block_documents(out), "block_docs")
     return out.select("block_number", "outcome", "attempts", "block_hash")
@@ -310,7 +311,7 @@ def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_receipts(spark: SparkSession, root: str) -> DataFrame:
     zone = open_warehouse(spark, root).zone
-    lake = _lake(spark, root)
+    lake = open_lake(spark, root)
     out = lake.write(ingest.fetch_receipts(zone, _replay(zone)), "runs", "fetch_receipts")
     _land(lake, out.where("outcome = 'fetched'").select(
         receipt_key(F.col("tx_hash")).alias("object_key"), F.col("fetched_at").alias("landed_at"), F.col("result").alias("body")
@@ -320,7 +321,7 @@ def fetch_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_address_codes(spark: SparkSession, root: str) -> DataFrame:
     zone = open_warehouse(spark, root).zone
-    lake = _lake(spark, root)
+    lake = open_lake(spark, root)
     out = lake.write(ingest.fetch_address_codes(zone, _replay(zone)), "runs", "fetch_address_codes")
     body = F.to_json(F.struct(F.col("address"), F.col("code").alias("address_code")))
     _land(lake, out.where("outcome = 'fetched'").select(
@@ -331,7 +332,7 @@ def fetch_address_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def write_raw(spark: SparkSession, root: str) -> DataFrame:
     zone = open_warehouse(spark, root).zone
-    lake = _lake(spark, root)
+    lake = open_lake(spark, root)
     docs = ingest.fetched_documents(zone.rpc_replies)
     lake.write(docs, "landing", "fetched_documents")
     return ingest.write_raw(zone)
@@ -340,7 +341,7 @@ def write_raw(spark: SparkSession, root: str) -> DataFrame:
 def load_block_range(spark: SparkSession, root: str) -> DataFrame:
     """Land missing blocks, then receipts, then codes; report each height; errors as rows."""
     zone = open_warehouse(spark, root).zone
-    lake = _lake(spark, root)
+    lake = open_lake(spark, root)
     lake.write(ingest.fetched_documents(zone.rpc_replies), "landing", "fetched_documents")
     lake.write(rpc.classify(zone.rpc_replies).where("not ok").select(
         "call_id", "method", "request_key", "error_kind", "error_code", "requested_at"
@@ -359,7 +360,7 @@ def receipt_coverage(spark: SparkSession, root: str) -> DataFrame:
 def elt_preview_run(spark: SparkSession, root: str) -> DataFrame:
     """Fetch ten heights, land them indented, snapshot the raw tables once and print the first five heights."""
     zone = open_warehouse(spark, root).zone
-    lake = _lake(spark, root)
+    lake = open_lake(spark, root)
     out = lake.write(ingest.elt_preview_run(zone, _replay(zone)), "runs", "elt_preview_run")
     fetched = out.where("source = 'fetched' and result is not null")
     indented = F.to_json(F.from_json("result", "map<string,variant>"), {"pretty": "true"})
@@ -375,37 +376,37 @@ def elt_preview_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    return layers.snapshot_raw_tables(open_warehouse(spark, root).zone, _lake(spark, root))
+    return layers.snapshot_raw_tables(open_warehouse(spark, root).zone, open_lake(spark, root))
 
 
 def quarantine_raw_documents(spark: SparkSession, root: str) -> DataFrame:
-    return layers.quarantine(open_warehouse(spark, root).zone, _lake(spark, root))
+    return layers.quarantine(open_warehouse(spark, root)).select("kind", "object_key", "reason", "landed_at")
 
 
 def build_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return layers.build_bronze(open_warehouse(spark, root).zone, _lake(spark, root))
+    return layers.build_bronze(open_warehouse(spark, root).zone, open_lake(spark, root))
 
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
-    return layers.build_silver(open_warehouse(spark, root).zone, _lake(spark, root))
+    return layers.build_silver(open_warehouse(spark, root).zone, open_lake(spark, root))
 
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
-    return layers.build_gold(open_warehouse(spark, root).zone, _lake(spark, root))
+    return layers.build_gold(open_warehouse(spark, root).zone, open_lake(spark, root))
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return layers.full_refresh(open_warehouse(spark, root).zone, _lake(spark, root))
+    return layers.full_refresh(open_warehouse(spark, root).zone, open_lake(spark, root))
 
 
 def materialize_layer(spark: SparkSession, root: str, layer: str = "gold") -> DataFrame:
-    return layers.materialize_layer(open_warehouse(spark, root).zone, _lake(spark, root), layer)
+    return layers.materialize_layer(open_warehouse(spark, root).zone, open_lake(spark, root), layer)
 
 
 def append_blocks_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Append the typed blocks twice to a fresh target; the second run adds nothing."""
     wh = open_warehouse(spark, root)
-    lake = layers.Lakehouse(spark, job_dir(spark, "append_blocks_by_day"))
+    lake = Lakehouse(spark, job_dir(spark, "append_blocks_by_day"))
     normalized = silver.normalized_blocks(wh.blocks)
     layers.append_blocks_by_day(normalized, lake)
     return layers.append_blocks_by_day(normalized, lake)
@@ -413,7 +414,7 @@ def append_blocks_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def write_block_tables(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root)
-    lake = layers.Lakehouse(spark, job_dir(spark, "write_block_tables"))
+    lake = Lakehouse(spark, job_dir(spark, "write_block_tables"))
     return layers.write_block_tables(wh.zone, lake, wh.width)
 
 
@@ -455,7 +456,7 @@ def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     from chainlake.streaming.incremental import IncrementalTransactions
 
     zone = open_warehouse(spark, root).zone
-    merger = IncrementalTransactions(spark, _lake(spark, root).path("incremental", "transactions"))
+    merger = IncrementalTransactions(spark, open_lake(spark, root).path("incremental", "transactions"))
     return merger.run(zone.block_docs, zone.receipt_docs)
 
 

@@ -1,67 +1,27 @@
 """Layer runs: write bronze and silver as tables, publish gold as views, run the checks.
 
-Tables live under a warehouse folder as ``<folder>/<schema>/<table>`` Parquet
-directories, so a run on a cluster writes to shared storage and any later session
-can read them.  Writes replace a table whole (or, for snapshots, skip a table that
-exists), so a rerun on the same input leaves the same tables.  Gold marts are views:
-DataFrames over the silver tables registered in the session catalog, computed when
-read.  Every returned DataFrame reads back what was written, so counts describe the
-stored tables and not a recomputation.
+A run builds the tables of the landing zone's present state and publishes them in the
+catalog in place of earlier ones; a rerun on the same landings finds them built.  Gold
+marts are session views over the silver tables, computed when read.  Every returned
+frame reads what was written, so counts describe the stored tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators.ordered import DEFAULT_WIDTH
-from chainlake.plans import block_tables, gold, quality, raw, silver
+from chainlake.plans import block_tables, quality, raw, silver
+from chainlake.plans.lakehouse import Lakehouse, row_counts
+from chainlake.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from chainlake.session import shared_dir
 from chainlake.sources.landing import LandingZone
 
-BRONZE = ("stg_blocks", "stg_transactions", "stg_transaction_receipts")
-SILVER = ("fct_blocks", "fct_transactions", "dim_transaction_receipts", "fct_log_events", "dim_addresses", "dim_block_details")
-GOLD = ("blocks_metrics", "daily_metrics", "address_activity", "contract_usage")
+LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 BLOCK_TABLES = ("normalized_blocks", "block_roots", "block_consensus", "block_metadata", "block_running_totals")
 
 
-class Lakehouse:
-    """Tables of one warehouse folder, by schema and name."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def path(self, schema: str, table: str) -> str:
-        return f"{self.folder}/{schema}/{table}"
-
-    def exists(self, schema: str, table: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(schema, table))
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(schema, table) + "/_SUCCESS"))
-
-    def write(self, df: DataFrame, schema: str, table: str, mode: str = "overwrite", partition_by=()) -> DataFrame:
-        w = df.write.mode(mode)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(schema, table))
-        return self.read(schema, table)
-
-    def read(self, schema: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(schema, table))
-
-    def counts(self, schema: str, tables, name_col: str = "table_name") -> DataFrame:
-        frames = [
-            self.read(schema, t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias(name_col), "row_count")
-            for t in tables
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-
 def snapshot_raw_tables(zone: LandingZone, lake: Lakehouse) -> DataFrame:
     """Create raw_blocks, raw_receipts and raw_codes once; later runs leave them as they are."""
     sources = {
@@ -69,171 +29,56 @@ def snapshot_raw_tables(zone: LandingZone, lake: Lakehouse) -> DataFrame:
         "raw_receipts": lambda: raw.read_raw_receipts(zone),
         "raw_codes": lambda: raw.read_raw_address_codes(zone),
     }
-    for name, build in sources.items():
-        if not lake.exists("raw", name):
-            build().write.mode("ignore").parquet(lake.path("raw", name))
-    return lake.counts("raw", tuple(sources))
+    return row_counts({name: lake.keep("raw", name, build) for name, build in sources.items()})
 
 
-def quarantine(zone: LandingZone, lake: Lakehouse) -> DataFrame:
+def quarantine(wh: Warehouse) -> DataFrame:
     """Write the documents that cannot become rows, with reason and raw body, to their table."""
-    stored = lake.write(raw.quarantine_candidates(zone), "bronze", "quarantine")
-    return stored.select("kind", "object_key", "reason", "landed_at")
-
+    wh.tables.keep("bronze", "quarantine", lambda: raw.quarantine_candidates(wh.zone))
+    return wh.tables.publish("bronze", "quarantine")
 
-def build_bronze(zone: LandingZone, lake: Lakehouse) -> DataFrame:
-    blocks = raw.full_blocks(zone)
-    lake.write(raw.stg_blocks(blocks), "bronze", "stg_blocks")
-    lake.write(raw.stg_transactions(blocks), "bronze", "stg_transactions")
-    lake.write(raw.stg_transaction_receipts(raw.full_receipts(zone)), "bronze", "stg_transaction_receipts")
-    quarantine(zone, lake)
-    return lake.counts("bronze", (*BRONZE, "quarantine"))
 
+def publish_layer(wh: Warehouse, layer: str) -> dict[str, DataFrame]:
+    """Build a layer and those below it, and publish its models; returns them by name."""
+    return {name: wh.publish(layer, name) for name in LAYERS[layer]}
 
-def silver_from_bronze(lake: Lakehouse, codes: DataFrame) -> dict[str, DataFrame]:
-    """Silver models computed from the bronze tables (text columns, decoded here)."""
-    from chainlake.functions.quantities import epoch_to_timestamp, hex_to_decimal, hex_to_long
 
-    stg_b = lake.read("bronze", "stg_blocks")
-    stg_t = lake.read("bronze", "stg_transactions")
-    stg_r = lake.read("bronze", "stg_transaction_receipts")
-    fct_b = stg_b.select(
-        "block_hash", "parent_hash", hex_to_long("block_number").alias("block_number"),
-        epoch_to_timestamp("block_timestamp").alias("block_timestamp"), F.col("miner_address").alias("miner"),
-    ).where(F.col("block_number").isNotNull())
-    gas = stg_r.select("tx_hash", hex_to_long("gas_used").alias("gas_used"))
-    fct_t = stg_t.select(
-        "tx_hash", "block_hash", "from_address", "to_address", hex_to_decimal("value").alias("value"),
-        hex_to_long("gas_price").alias("gas_price"), hex_to_long("transaction_index").alias("transaction_index"),
-        epoch_to_timestamp("raw_block_timestamp").alias("tx_timestamp"), "tx_type",
-    ).join(gas, "tx_hash", "left").select(
-        "tx_hash", "block_hash", "from_address", "to_address", "value", "gas_used", "gas_price",
-        "transaction_index", "tx_timestamp", "tx_type",
-    )
-    dim_r = stg_r.select(
-        "tx_hash", F.regexp_replace("status", "^0[xX]", "").alias("status"), "contract_address",
-        hex_to_long("cumulative_gas_used").alias("cumulative_gas_used"),
-        hex_to_long("effective_gas_price").alias("effective_gas_price"),
-    )
-    logs = stg_r.select("tx_hash", F.explode("logs").alias("l")).select(
-        "tx_hash", hex_to_long(F.col("l.logIndex")).alias("log_index"), F.col("l.address").alias("address"),
-        F.nullif(F.get(F.col("l.topics"), 0), F.lit("")).alias("event_signature"), F.col("l.data").alias("data"),
-        hex_to_long(F.col("l.blockNumber")).alias("block_number"),
-    )
-    details = stg_b.select(
-        "block_hash", hex_to_long("gas_limit").alias("gas_limit"), hex_to_long("gas_used").alias("gas_used"),
-        hex_to_long("base_fee_per_gas").alias("base_fee_per_gas"), hex_to_long("size").alias("size"),
-        hex_to_long("difficulty").alias("difficulty"),
-    )
-    return {
-        "fct_blocks": fct_b,
-        "fct_transactions": fct_t,
-        "dim_transaction_receipts": dim_r,
-        "fct_log_events": logs,
-        "dim_addresses": silver.dim_addresses(fct_t, codes),
-        "dim_block_details": details,
-    }
+def build_bronze(zone: LandingZone, lake: Lakehouse) -> DataFrame:
+    wh = Warehouse(zone, lake=lake)
+    return row_counts(publish_layer(wh, "bronze") | {"quarantine": quarantine(wh)})
 
 
 def build_silver(zone: LandingZone, lake: Lakehouse) -> DataFrame:
     """Write bronze and then the six silver tables from everything landed so far."""
-    build_bronze(zone, lake)
-    models = silver_from_bronze(lake, silver.current_codes(zone.code_docs))
-    for name in SILVER:
-        lake.write(models[name], "silver", name)
-    return lake.counts("silver", SILVER)
-
-
-def gold_views(lake: Lakehouse, width: int = DEFAULT_WIDTH) -> dict[str, DataFrame]:
-    """The four marts as DataFrames over the stored silver tables."""
-    s = {name: lake.read("silver", name) for name in SILVER}
-    times = gold.block_times(s["fct_blocks"], width)
-    block_tx = gold.block_transactions(s["fct_blocks"], s["fct_transactions"], s["dim_addresses"])
-    sig = gold.signature_counts(s["fct_transactions"], s["fct_log_events"])
-    inter = gold.contract_interactions(s["fct_transactions"], s["dim_transaction_receipts"], s["dim_addresses"])
-    return {
-        "blocks_metrics": gold.blocks_metrics(s["fct_blocks"], s["dim_block_details"], block_tx),
-        "daily_metrics": gold.daily_metrics(
-            gold.daily_blocks(times),
-            gold.daily_transactions(s["fct_transactions"]),
-            gold.daily_new_contracts(s["fct_transactions"], s["dim_transaction_receipts"]),
-        ),
-        "address_activity": gold.address_activity(s["fct_transactions"], s["dim_addresses"]),
-        "contract_usage": gold.contract_usage(inter, gold.most_called_function(sig)),
-    }
-
-
-def publish_gold(lake: Lakehouse, width: int = DEFAULT_WIDTH) -> dict[str, DataFrame]:
-    """Register each mart as a session view ``gold_<mart>`` over the silver tables."""
-    views = gold_views(lake, width)
-    for name, df in views.items():
-        df.createOrReplaceTempView(f"gold_{name}")
-    return {name: lake.spark.table(f"gold_{name}") for name in views}
+    return row_counts(publish_layer(Warehouse(zone, lake=lake), "silver"))
 
 
 def build_gold(zone: LandingZone, lake: Lakehouse, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Rebuild the layers below and publish the marts over them."""
-    build_silver(zone, lake)
-    views = publish_gold(lake, width)
-    return _union_counts({n: views[n] for n in GOLD}, "table_name")
-
-
-def _union_counts(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_col), "row_count")
-        for n, df in frames.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts(publish_layer(Warehouse(zone, width, lake), "gold"))
 
 
 def full_refresh(zone: LandingZone, lake: Lakehouse, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Bronze, silver, gold, then every declared check, in dependency order."""
-    build_silver(zone, lake)
-    views = publish_gold(lake, width)
-    models = {name: lake.read("silver", name) for name in SILVER}
-    models["stg_transactions"] = lake.read("bronze", "stg_transactions")
-    models.update(views)
-    report = lake.write(quality.quality_report(models, width), "quality", "quality_report")
+    wh = Warehouse(zone, width, lake)
+    quarantine(wh)
+    models = {(layer, name): df for layer in LAYERS for name, df in publish_layer(wh, layer).items()}
+    report = wh.tables.write(quality.quality_report(wh.models(), width), "quality", "quality_report")
     failures = report.groupBy(F.col("model")).agg(F.sum("failures").alias("failed_checks"))
-    layers = (
-        [("bronze", t, lake.read("bronze", t)) for t in BRONZE]
-        + [("silver", t, lake.read("silver", t)) for t in SILVER]
-        + [("gold", t, views[t]) for t in GOLD]
-    )
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(t).alias("model"), "row_count")
-        for layer, t, df in layers
-    ]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    layer_of = F.create_map(*(F.lit(x) for layer, name in models for x in (name, layer)))
+    counts = row_counts({name: df for (_, name), df in models.items()}, "model")
     return counts.join(failures, "model", "left").select(
-        "layer", "model", "row_count", F.coalesce("failed_checks", F.lit(0)).cast("bigint").alias("failed_checks")
+        layer_of[F.col("model")].alias("layer"), "model", "row_count", F.coalesce("failed_checks", F.lit(0)).cast("bigint").alias("failed_checks")
     )
 
 
 def materialize_layer(zone: LandingZone, lake: Lakehouse, layer: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Rebuild one layer whole in its own schema: bronze and silver tables, gold views."""
-    if layer == "bronze":
-        build_bronze(zone, lake)
-        return lake.counts("bronze", BRONZE, "model").select(
-            F.lit("bronze").alias("schema_name"), "model", F.lit("table").alias("object_kind"), "row_count"
-        )
-    if layer == "silver":
-        build_silver(zone, lake)
-        return lake.counts("silver", SILVER, "model").select(
-            F.lit("silver").alias("schema_name"), "model", F.lit("table").alias("object_kind"), "row_count"
-        )
-    if layer == "gold":
-        build_gold(zone, lake, width)
-        views = {n: lake.spark.table(f"gold_{n}") for n in GOLD}
-        return _union_counts(views, "model").select(
-            F.lit("gold").alias("schema_name"), "model", F.lit("view").alias("object_kind"), "row_count"
-        )
-    raise ValueError(f"unknown layer {layer!r}; expected bronze, silver or gold")
+    if layer not in LAYERS:
+        raise ValueError(f"unknown layer {layer!r}; expected bronze, silver or gold")
+    counts = row_counts(publish_layer(Warehouse(zone, width, lake), layer), "model")
+    kind = "view" if layer == "gold" else "table"
+    return counts.select(F.lit(layer).alias("schema_name"), "model", F.lit(kind).alias("object_kind"), "row_count")
 
 
 def append_blocks_by_day(normalized: DataFrame, lake: Lakehouse, table: str = "blocks_by_day") -> DataFrame:
@@ -269,4 +114,4 @@ def write_block_tables(zone: LandingZone, lake: Lakehouse, width: int = DEFAULT_
     }
     for name, df in tables.items():
         df.write.mode("append").parquet(lake.path("silver", name))
-    return _union_counts({n: tables[n] for n in BLOCK_TABLES}, "table_name")
+    return row_counts({n: tables[n] for n in BLOCK_TABLES})

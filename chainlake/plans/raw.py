@@ -191,7 +191,14 @@ def stg_blocks(blocks: DataFrame) -> DataFrame:
         ("transactionsRoot", "transactions_root"), ("extraData", "extra_data"),
         ("logsBloom", "logs_bloom"), ("totalDifficulty", "total_difficulty"),
     ]
-    return blocks.select(*[t(d[a]).alias(b) for a, b in names], d["transactions"].alias("transactions"), d["uncles"].alias("uncles"))
+    parsed = _field_names(blocks.schema["doc"].dataType)
+    nested = [d[a].alias(a) for a in ("transactions", "uncles") if a in parsed]
+    return blocks.select(*[t(d[a]).alias(b) for a, b in names if a in parsed], *nested)
+
+
+def _field_names(struct) -> set[str]:
+    """Models keep the columns whose fields were parsed, so a reader of few columns parses few fields."""
+    return {f.name for f in struct.fields}
 
 
 def full_blocks(zone: LandingZone) -> DataFrame:
@@ -208,16 +215,16 @@ def full_receipts(zone: LandingZone) -> DataFrame:
 
 
 def stg_transactions(blocks: DataFrame) -> DataFrame:
-    """Bronze transactions: one text row per nested transaction with the block's raw time."""
-    d = F.col("doc")
+    """Bronze transactions from bronze blocks: one text row per nested transaction with the block's raw time."""
     t = F.col("t")
-    tx = blocks.select(L.text(d["timestamp"]).alias("raw_block_timestamp"), F.explode(d["transactions"]).alias("t"))
+    tx = blocks.select(F.col("block_timestamp").alias("raw_block_timestamp"), F.explode("transactions").alias("t"))
     names = [
         ("hash", "tx_hash"), ("blockHash", "block_hash"), ("from", "from_address"), ("to", "to_address"),
         ("value", "value"), ("gas", "gas"), ("gasPrice", "gas_price"), ("transactionIndex", "transaction_index"),
         ("type", "tx_type"), ("nonce", "nonce"), ("input", "input_data"), ("v", "v"), ("r", "r"), ("s", "s"),
     ]
-    return tx.select(*[L.text(t[a]).alias(b) for a, b in names], "raw_block_timestamp")
+    parsed = _field_names(tx.schema["t"].dataType)
+    return tx.select(*[L.text(t[a]).alias(b) for a, b in names if a in parsed], "raw_block_timestamp")
 
 
 def stg_transaction_receipts(receipts: DataFrame) -> DataFrame:
@@ -239,8 +246,9 @@ def stg_transaction_receipts(receipts: DataFrame) -> DataFrame:
             ]
         )
 
+    parsed = _field_names(receipts.schema["doc"].dataType)
     return receipts.select(
-        *[L.text(d[a]).alias(b) for a, b in names],
+        *[L.text(d[a]).alias(b) for a, b in names if a in parsed],
         F.transform(d["logs"], clean).alias("logs"),
         L.text(d["gasUsed"]).alias("gas_used"),
     )

@@ -1,9 +1,10 @@
 """Silver: typed facts and dimensions decoded from the current documents.
 
 Quantities are read in base 16 (never base 10), wide values as ``decimal(38,0)``,
-times as UTC instants, and ``""`` as NULL in either dialect.  Inputs are the current
-documents produced by :func:`current_blocks`, :func:`current_receipts` and
-:func:`current_codes`; each of those parses JSON before its single shuffle.
+times as UTC instants.  The facts and dimensions are built from the bronze tables, whose
+columns are text.  :func:`current_blocks`, :func:`current_receipts` and
+:func:`current_codes` resolve the documents below them; each parses JSON before its
+single shuffle.
 """
 
 from __future__ import annotations
@@ -51,101 +52,75 @@ def known_codes(codes: DataFrame) -> DataFrame:
     )
 
 
-def fct_blocks(blocks: DataFrame) -> DataFrame:
-    d = F.col("doc")
-    out = blocks.select(
-        text(d["hash"]).alias("block_hash"),
-        text(d["parentHash"]).alias("parent_hash"),
-        hex_to_long(d["number"]).alias("block_number"),
-        epoch_to_timestamp(text(d["timestamp"])).alias("block_timestamp"),
-        text(d["miner"]).alias("miner"),
+def fct_blocks(stg_blocks: DataFrame) -> DataFrame:
+    """Typed block facts; a block whose number does not decode has no row."""
+    out = stg_blocks.select(
+        "block_hash",
+        "parent_hash",
+        hex_to_long("block_number").alias("block_number"),
+        epoch_to_timestamp("block_timestamp").alias("block_timestamp"),
+        F.col("miner_address").alias("miner"),
     )
     return out.where(F.col("block_number").isNotNull())
 
 
-def dim_block_details(blocks: DataFrame) -> DataFrame:
-    d = F.col("doc")
-    return blocks.select(
-        text(d["hash"]).alias("block_hash"),
-        hex_to_long(d["gasLimit"]).alias("gas_limit"),
-        hex_to_long(d["gasUsed"]).alias("gas_used"),
-        hex_to_long(d["baseFeePerGas"]).alias("base_fee_per_gas"),
-        hex_to_long(d["size"]).alias("size"),
-        hex_to_long(d["difficulty"]).alias("difficulty"),
-    )
-
-
-def block_transactions_raw(blocks: DataFrame) -> DataFrame:
-    """One row per element of a block's transactions, with the block's raw fields as ``blk``."""
-    d = F.col("doc")
-    return blocks.select(
-        F.struct(d["hash"].alias("hash"), d["number"].alias("number"), d["timestamp"].alias("timestamp")).alias("blk"),
-        F.explode(d["transactions"]).alias("t"),
-    )
-
-
-def receipt_gas(receipts: DataFrame) -> DataFrame:
-    """``tx_hash, gas_used`` of every receipt: its own gasUsed, never the cumulative one."""
-    d = F.col("doc")
-    return receipts.select(
-        text(d["transactionHash"]).alias("tx_hash"), hex_to_long(text(d["gasUsed"])).alias("gas_used")
-    )
-
+def dim_block_details(stg_blocks: DataFrame) -> DataFrame:
+    numbers = ("gas_limit", "gas_used", "base_fee_per_gas", "size", "difficulty")
+    return stg_blocks.select("block_hash", *(hex_to_long(c).alias(c) for c in numbers))
 
-def transaction_facts(blocks: DataFrame) -> DataFrame:
-    """The transaction facts that come from the blocks alone (all but ``gas_used``).
 
-    Models that do not read ``gas_used`` start from this, so they never scan, parse or
-    join the receipts, the largest of the landing tables.
-    """
-    t = F.col("t")
-    return block_transactions_raw(blocks).select(
-        text(t["hash"]).alias("tx_hash"),
-        text(t["blockHash"]).alias("block_hash"),
-        text(t["from"]).alias("from_address"),
-        text(t["to"]).alias("to_address"),
-        hex_to_decimal(text(t["value"])).alias("value"),
-        hex_to_long(text(t["gasPrice"])).alias("gas_price"),
-        hex_to_long(text(t["transactionIndex"])).alias("transaction_index"),
-        epoch_to_timestamp(text(F.col("blk.timestamp"))).alias("tx_timestamp"),
-        text(t["type"]).alias("tx_type"),
+def transaction_facts(stg_transactions: DataFrame) -> DataFrame:
+    """The transaction facts that come from the blocks alone (all but ``gas_used``)."""
+    return stg_transactions.select(
+        "tx_hash",
+        "block_hash",
+        "from_address",
+        "to_address",
+        hex_to_decimal("value").alias("value"),
+        hex_to_long("gas_price").alias("gas_price"),
+        hex_to_long("transaction_index").alias("transaction_index"),
+        epoch_to_timestamp("raw_block_timestamp").alias("tx_timestamp"),
+        "tx_type",
     )
 
 
-def fct_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Transaction facts with the receipt's own ``gas_used`` (NULL without a receipt)."""
-    joined = transaction_facts(blocks).join(receipt_gas(receipts), "tx_hash", "left")
-    return joined.select(
+def fct_transactions(stg_transactions: DataFrame, stg_receipts: DataFrame) -> DataFrame:
+    """Transaction facts with the receipt's own ``gas_used`` (NULL without a receipt), never the cumulative one."""
+    gas = stg_receipts.select("tx_hash", hex_to_long("gas_used").alias("gas_used"))
+    return transaction_facts(stg_transactions).join(gas, "tx_hash", "left").select(
         "tx_hash", "block_hash", "from_address", "to_address", "value", "gas_used",
         "gas_price", "transaction_index", "tx_timestamp", "tx_type",
     )
 
 
-def dim_transaction_receipts(receipts: DataFrame) -> DataFrame:
-    d = F.col("doc")
-    return receipts.select(
-        text(d["transactionHash"]).alias("tx_hash"),
-        F.regexp_replace(text(d["status"]), "^0[xX]", "").alias("status"),
-        text(d["contractAddress"]).alias("contract_address"),
-        hex_to_long(text(d["cumulativeGasUsed"])).alias("cumulative_gas_used"),
-        hex_to_long(text(d["effectiveGasPrice"])).alias("effective_gas_price"),
+def dim_transaction_receipts(stg_receipts: DataFrame) -> DataFrame:
+    return stg_receipts.select(
+        "tx_hash",
+        F.regexp_replace("status", "^0[xX]", "").alias("status"),
+        "contract_address",
+        hex_to_long("cumulative_gas_used").alias("cumulative_gas_used"),
+        hex_to_long("effective_gas_price").alias("effective_gas_price"),
     )
 
 
-def fct_log_events(receipts: DataFrame) -> DataFrame:
-    d = F.col("doc")
-    logs = receipts.select(text(d["transactionHash"]).alias("tx_hash"), F.explode(d["logs"]).alias("l"))
+def receipt_logs(stg_receipts: DataFrame) -> DataFrame:
+    """One row per log: the columns of the log facts, and all ``topics``."""
     lg = F.col("l")
-    return logs.select(
+    return stg_receipts.select("tx_hash", F.explode("logs").alias("l")).select(
         "tx_hash",
-        hex_to_long(text(lg["logIndex"])).alias("log_index"),
-        text(lg["address"]).alias("address"),
+        hex_to_long(lg["logIndex"]).alias("log_index"),
+        lg["address"].alias("address"),
         text(F.get(lg["topics"], 0)).alias("event_signature"),
-        text(lg["data"]).alias("data"),
-        hex_to_long(text(lg["blockNumber"])).alias("block_number"),
+        lg["data"].alias("data"),
+        hex_to_long(lg["blockNumber"]).alias("block_number"),
+        lg["topics"].alias("topics"),
     )
 
 
+def fct_log_events(stg_receipts: DataFrame) -> DataFrame:
+    return receipt_logs(stg_receipts).drop("topics")
+
+
 def address_sightings(transactions: DataFrame) -> DataFrame:
     """One row per transaction and distinct address on it (sender, non-null recipient)."""
     ends = F.array_distinct(F.array_compact(F.array("from_address", "to_address")))
@@ -205,6 +180,11 @@ def normalized_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def block_transactions_raw(blocks: DataFrame) -> DataFrame:
+    """One row ``t`` per element of a block's transactions."""
+    return blocks.select(F.explode(F.col("doc")["transactions"]).alias("t"))
+
+
 def decode_quantities(blocks: DataFrame, strict_mode: bool = False) -> DataFrame:
     """Every transaction's quantities in base 16; malformed or oversized values are NULL.
 

@@ -1,57 +1,53 @@
 """Wiring of the layers over one landing zone.
 
 Each model is built once per :class:`Warehouse` and reused by every model that reads
-it, so one query plan holds one scan and one shuffle per raw entity and Spark can
-reuse the exchanges between branches.
+it.  With a lakehouse, bronze and silver models are tables: the first reader of a
+state of the landing zone writes them, every later one in any session reads them, and
+no mart or check parses a document.  Without one, a model is a plan over the documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chainlake.operators.ordered import DEFAULT_WIDTH
-from chainlake.plans import gold, silver, star
-from chainlake.session import shared_dir
-from chainlake.sources.landing import LandingZone, text
+from chainlake.plans import gold, raw, silver, star
+from chainlake.plans.lakehouse import Lakehouse
+from chainlake.sources.landing import LandingZone
+
+BRONZE = ("stg_blocks", "stg_transactions", "stg_transaction_receipts")
+SILVER = ("fct_blocks", "fct_transactions", "dim_transaction_receipts", "fct_log_events", "dim_addresses", "dim_block_details")
+GOLD = ("blocks_metrics", "daily_metrics", "address_activity", "contract_usage")
+STAR = ("transaction_fact", "block_dim", "account_dim")
 
 
 class Warehouse:
-    def __init__(self, zone: LandingZone, width: int = DEFAULT_WIDTH):
+    def __init__(self, zone: LandingZone, width: int = DEFAULT_WIDTH, lake: Lakehouse | None = None):
         self.zone = zone
         self.width = width
+        self.lake = lake
+
+    @cached_property
+    def tables(self) -> Lakehouse | None:
+        """Where the tables of the zone's present state are; None keeps every model a plan."""
+        return self.lake and self.lake.of(self.zone)
 
-    def checkpointed(self) -> "Warehouse":
-        """A warehouse whose parsed current documents are checkpointed once.
+    def _model(self, schema: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self.tables.keep(schema, name, build) if self.tables else build()
 
-        For jobs that read every entity in many branches (the quality run, the mart
-        reconciliation): the documents are parsed and de-duplicated in one pass and
-        written to the shared checkpoint folder, which also cuts the lineage there.
-        """
-        shared_dir(self.zone.block_docs.sparkSession)
-        out = Warehouse(self.zone, self.width)
-        for name in ("blocks", "receipts", "codes"):
-            out.__dict__[name] = getattr(self, name).checkpoint(eager=True)
-        return out
-
-    def staged(self, folder: str) -> "Warehouse":
-        """A warehouse whose current documents are parsed once and stored under ``folder``.
-
-        A mart reads the same entity in several branches; each would scan the raw
-        bodies, parse the JSON and shuffle on ``object_key`` again.  Storing the parsed
-        current documents as Parquet once turns those into column-pruned reads of a
-        table that is a fraction of the raw size, and cuts the lineage there, so a lost
-        executor costs a re-read rather than a re-parse.
+    def publish(self, schema: str, name: str) -> DataFrame:
+        """Write the model if need be, and read it by its name in the catalog.
+
+        Bronze, silver and star models are tables; a mart is the view ``gold_<mart>`` over silver.
         """
-        spark = self.zone.block_docs.sparkSession
-        out = Warehouse(self.zone, self.width)
-        for name in ("blocks", "receipts", "codes"):
-            path = f"{folder.rstrip('/')}/{name}"
-            getattr(self, name).write.mode("overwrite").parquet(path)
-            out.__dict__[name] = spark.read.parquet(path)
-        return out
+        model = getattr(self, name)
+        if schema != "gold":
+            return self.tables.publish(schema, name)
+        model.createOrReplaceTempView(f"gold_{name}")
+        return model.sparkSession.table(f"gold_{name}")
 
     # current documents
     @cached_property
@@ -66,35 +62,55 @@ class Warehouse:
     def codes(self) -> DataFrame:
         return silver.current_codes(self.zone.code_docs)
 
+    # bronze: tables hold every field, plans only what silver reads
+    @cached_property
+    def stg_blocks(self) -> DataFrame:
+        return self._model("bronze", "stg_blocks", lambda: raw.stg_blocks(raw.full_blocks(self.zone) if self.tables else self.blocks))
+
+    @cached_property
+    def stg_transactions(self) -> DataFrame:
+        return self._model("bronze", "stg_transactions", lambda: raw.stg_transactions(self.stg_blocks))
+
+    @cached_property
+    def stg_transaction_receipts(self) -> DataFrame:
+        return self._model(
+            "bronze", "stg_transaction_receipts",
+            lambda: raw.stg_transaction_receipts(raw.full_receipts(self.zone) if self.tables else self.receipts),
+        )
+
     # silver
     @cached_property
     def fct_blocks(self) -> DataFrame:
-        return silver.fct_blocks(self.blocks)
+        return self._model("silver", "fct_blocks", lambda: silver.fct_blocks(self.stg_blocks))
 
     @cached_property
     def fct_transactions(self) -> DataFrame:
-        return silver.fct_transactions(self.blocks, self.receipts)
+        return self._model(
+            "silver", "fct_transactions", lambda: silver.fct_transactions(self.stg_transactions, self.stg_transaction_receipts)
+        )
 
     @cached_property
     def tx_facts(self) -> DataFrame:
-        """Transaction facts without ``gas_used``: no receipt is read for them."""
-        return silver.transaction_facts(self.blocks)
+        """Transaction facts for readers without need of ``gas_used``: a plan over documents then reads no receipt."""
+        return self.fct_transactions if self.tables else silver.transaction_facts(self.stg_transactions)
 
     @cached_property
     def dim_transaction_receipts(self) -> DataFrame:
-        return silver.dim_transaction_receipts(self.receipts)
+        return self._model(
+            "silver", "dim_transaction_receipts", lambda: silver.dim_transaction_receipts(self.stg_transaction_receipts)
+        )
 
     @cached_property
     def fct_log_events(self) -> DataFrame:
-        return silver.fct_log_events(self.receipts)
+        return self._model("silver", "fct_log_events", lambda: silver.fct_log_events(self.stg_transaction_receipts))
 
     @cached_property
     def dim_addresses(self) -> DataFrame:
-        return silver.dim_addresses(self.tx_facts, self.codes)
+        return self._model("silver", "dim_addresses", lambda: silver.dim_addresses(self.tx_facts, self.codes))
 
     @cached_property
     def dim_block_details(self) -> DataFrame:
-        return silver.dim_block_details(self.blocks)
+        return self._model("silver", "dim_block_details", lambda: silver.dim_block_details(self.stg_blocks))
 
     # gold building blocks
     @cached_property
@@ -153,26 +169,23 @@ class Warehouse:
     # star schema
     @cached_property
     def transaction_fact(self) -> DataFrame:
-        return star.transaction_fact(self.fct_transactions, self.dim_transaction_receipts)
+        return self._model("star", "transaction_fact", lambda: star.transaction_fact(self.fct_transactions, self.dim_transaction_receipts))
 
     @cached_property
     def block_dim(self) -> DataFrame:
-        return star.block_dim(self.fct_blocks, self.dim_block_details)
+        return self._model("star", "block_dim", lambda: star.block_dim(self.fct_blocks, self.dim_block_details))
 
     @cached_property
     def account_dim(self) -> DataFrame:
-        return star.account_dim(self.dim_addresses, self.fct_blocks, self.fct_transactions, self.dim_transaction_receipts)
-
-    # quality
-    @cached_property
-    def stg_transaction_keys(self) -> DataFrame:
-        """``tx_hash`` of the bronze transactions, read from the same parse as silver."""
-        return silver.block_transactions_raw(self.blocks).select(text(F.col("t")["hash"]).alias("tx_hash"))
+        return self._model(
+            "star", "account_dim",
+            lambda: star.account_dim(self.dim_addresses, self.fct_blocks, self.fct_transactions, self.dim_transaction_receipts),
+        )
 
     def models(self) -> dict[str, DataFrame]:
         """The models the declared checks read, by name."""
         return {
-            "stg_transactions": self.stg_transaction_keys,
+            "stg_transactions": self.stg_transactions,
             "fct_blocks": self.fct_blocks,
             "fct_transactions": self.fct_transactions,
             "dim_block_details": self.dim_block_details,

@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and the shared folder for durable scratch data."""
+"""Session settings the jobs rely on, and the shared folder for durable data."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
+    """The cluster's shared checkpoint folder, the same one in every session that names it.
 
     Jobs that write tables, stream checkpoints or cut lineage put them under this
     folder, which every executor can reach and which survives a lost executor.  A
@@ -29,13 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
     folder gets a fresh one; on a cluster the folder must be configured.
     """
     sc = spark.sparkContext
-    # The setting comes first: the folder that Spark derives from it differs in every session.
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path and sc.master.startswith("local"):
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not sc.getCheckpointDir() and sc.master.startswith("local"):
         import tempfile
 
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="chainlake-"))
-        path = sc.getCheckpointDir()
+    if not path and sc.getCheckpointDir():
+        # Spark adds a folder of its own to the one that a session sets, another in every session.
+        path = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not path:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
@@ -51,3 +52,9 @@ def job_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/chainlake/{name}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store holds ``path``."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)

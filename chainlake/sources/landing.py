@@ -9,11 +9,15 @@ before that shuffle and the raw bodies never cross the network.
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions import schemas as S
 from chainlake.functions.quantities import is_quantity
+from chainlake.session import path_exists
 
 
 # Column types of the landing tables, so a read needs no schema inference.
@@ -31,6 +35,9 @@ TABLE_SCHEMAS = {
 }
 
 
+DOCUMENT_TABLES = ("block_docs", "receipt_docs", "code_docs")
+
+
 class LandingZone:
     """The raw tables of one landing zone.
 
@@ -40,7 +47,7 @@ class LandingZone:
 
     def __init__(self, block_docs: DataFrame | None = None, receipt_docs: DataFrame | None = None,
                  code_docs: DataFrame | None = None, rpc_replies: DataFrame | None = None,
-                 backfill_requests: DataFrame | None = None, loader=None):
+                 backfill_requests: DataFrame | None = None, loader=None, state=None):
         self._tables = {
             name: df
             for name, df in (
@@ -50,14 +57,38 @@ class LandingZone:
             if df is not None
         }
         self._loader = loader
+        self._state = state or (lambda: uuid.uuid4().hex)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "LandingZone":
-        def read(name: str) -> DataFrame:
-            path = f"{root.rstrip('/')}/{name}.parquet"
-            return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    def open(cls, spark: SparkSession, root: str, landed: str | None = None) -> "LandingZone":
+        """The zone under ``root``, with the documents that earlier loads landed in the folder ``landed``."""
+        root = root.rstrip("/")
+
+        def read(name: str) -> DataFrame | None:
+            tables = [f"{root}/{name}.parquet"]
+            if landed and name in DOCUMENT_TABLES:
+                tables.append(f"{landed.rstrip('/')}/{name}")
+            found = [spark.read.schema(TABLE_SCHEMAS[name]).parquet(t) for t in tables if path_exists(spark, t)]
+            return reduce(DataFrame.unionByName, found) if found else None
+
+        def state() -> str:
+            folders = [f"{root}/{name}.parquet" for name in DOCUMENT_TABLES]
+            folders += [f"{landed.rstrip('/')}/{name}" for name in DOCUMENT_TABLES] if landed else []
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+                [f for f in folders if path_exists(spark, f)]
+            )
+            mark = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("x")).first()
+            return f"{mark.n}-{(mark.x or 0) % (1 << 64):016x}"
+
+        return cls(loader=read, state=state)
+
+    @cached_property
+    def state(self) -> str:
+        """A name for the documents landed so far; it changes when files come or go, and is the same in every session.
 
-        return cls(loader=read)
+        A zone made of DataFrames has a new name each time it is built.
+        """
+        return self._state()
 
     def table(self, name: str) -> DataFrame | None:
         if name not in self._tables and self._loader is not None:

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.plans import silver
-from chainlake.streaming.landing_streams import LandingState, with_kind
+from chainlake.streaming.landing_streams import LandingState, models_from, with_kind
 from chainlake.streaming.state import VersionedTable, day_batches
 
 class IncrementalTransactions:
@@ -34,17 +33,12 @@ class IncrementalTransactions:
         for version, day in enumerate(days, versions[-1] + 1 if versions else 0):
             batch = landings.where(F.to_date("landed_at") == F.lit(day))
             self.state.apply(batch, version)
-            self.facts.write(
-                silver.fct_transactions(self.state.current("block"), self.state.current("receipt")), version
-            )
+            self.facts.write(models_from(self.state).fct_transactions, version)
             self.taken.write(batch.select("object_key", "landed_at").distinct(), version)
         return self.result()
 
     def result(self) -> DataFrame:
         out = self.facts.read_latest()
         if out is None:
-            empty = self.spark.createDataFrame([], "object_key string, landed_at timestamp, body string")
-            return silver.fct_transactions(
-                silver.current_blocks(empty), silver.current_receipts(empty)
-            )
+            return models_from(self.state).fct_transactions
         return out

@@ -6,7 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chainlake.functions.quantities import hex_to_long
-from chainlake.plans import gold, layers, silver
+from chainlake.plans import gold, layers
+from chainlake.plans.lakehouse import Lakehouse
+from chainlake.plans.warehouse import Warehouse
 from chainlake.session import prepare
 from chainlake.sources import rpc
 from chainlake.streaming.incremental import IncrementalTransactions
@@ -15,7 +17,7 @@ from tests.compare import rows
 
 
 def _facts(zone):
-    return rows(silver.fct_transactions(silver.current_blocks(zone.block_docs), silver.current_receipts(zone.receipt_docs)).collect())
+    return rows(Warehouse(zone).fct_transactions.collect())
 
 
 def test_merge_takes_landings_of_a_day_already_merged(spark):
@@ -32,7 +34,7 @@ def test_merge_takes_landings_of_a_day_already_merged(spark):
 def test_gold_follows_new_landings(spark):
     prepare(spark)
     zone = G.zone(spark, *G.docs())
-    lake = layers.Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
     first = G.zone(spark, G.docs()[0][:2], *G.docs()[1:])
     before = {r.table_name: r.row_count for r in layers.build_gold(first, lake).collect()}
     after = {r.table_name: r.row_count for r in layers.build_gold(zone, lake).collect()}

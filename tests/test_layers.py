@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 from chainlake.plans import layers, silver
+from chainlake.plans.lakehouse import Lakehouse
 from chainlake.plans.warehouse import Warehouse
 from chainlake.session import prepare
 from tests import golden as G
@@ -16,7 +17,7 @@ def _zone(spark):
 
 def test_snapshot_is_created_once(spark):
     zone = _zone(spark)
-    lake = layers.Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
     first = {r.table_name: r.row_count for r in layers.snapshot_raw_tables(zone, lake).collect()}
     assert first == {"raw_blocks": 4, "raw_receipts": 5, "raw_codes": 3}
     bigger = G.zone(spark, *[d + d[:1] for d in G.docs()])
@@ -26,7 +27,7 @@ def test_snapshot_is_created_once(spark):
 
 def test_append_blocks_twice_adds_nothing(spark):
     zone = _zone(spark)
-    lake = layers.Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
     normalized = silver.normalized_blocks(Warehouse(zone).blocks)
     once = sorted(tuple(r) for r in layers.append_blocks_by_day(normalized, lake).collect())
     twice = sorted(tuple(r) for r in layers.append_blocks_by_day(normalized, lake).collect())
@@ -37,7 +38,7 @@ def test_append_blocks_twice_adds_nothing(spark):
 
 def test_full_refresh_and_materialize(spark):
     zone = _zone(spark)
-    lake = layers.Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
     out = {r.model: (r.layer, r.row_count, r.failed_checks) for r in layers.full_refresh(zone, lake).collect()}
     assert out["stg_transactions"] == ("bronze", 5, 0)
     assert out["fct_blocks"] == ("silver", 4, 0)
@@ -52,7 +53,7 @@ def test_full_refresh_and_materialize(spark):
 
 def test_write_block_tables(spark):
     zone = _zone(spark)
-    lake = layers.Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
     counts = {r.table_name: r.row_count for r in layers.write_block_tables(zone, lake).collect()}
     assert counts == {t: 4 for t in layers.BLOCK_TABLES}
     totals = {r.block_hash: r.cumulative_gas_used for r in lake.read("silver", "block_running_totals").collect()}

@@ -3,6 +3,8 @@
 import pytest
 
 from chainlake import jobs
+from chainlake.plans.warehouse import Warehouse
+from chainlake.sources.landing import LandingZone
 
 MARTS = ["blocks_metrics", "daily_metrics", "address_activity", "contract_usage", "dim_addresses", "fct_transactions"]
 
@@ -23,13 +25,8 @@ def test_mart_plan_is_clean(spark, sf001, name):
             assert "AS edge#" in lines[i + 1] or "Aggregate" in lines[i + 1], lines[i + 1]
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
-    plan = _plan(jobs.daily_metrics(spark, sf001))
-    assert "ReadSchema: struct<object_key:string,landed_at:timestamp,body:string>" in plan
-
-
 def test_json_is_parsed_before_the_shuffle(spark, sf001):
-    plan = _plan(jobs.fct_blocks(spark, sf001))
+    plan = _plan(Warehouse(LandingZone.open(spark, sf001)).fct_blocks)
     exchange = plan.index("Exchange hashpartitioning(object_key")
     # from_json sits below (after, in the printed tree) the exchange on object_key
     assert plan.index("from_json", exchange) > exchange

@@ -5,7 +5,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.plans import silver
 from chainlake.plans.warehouse import Warehouse
 from chainlake.session import prepare
 from chainlake.sources.landing import LandingZone
@@ -64,7 +63,7 @@ def test_incremental_merge_equals_full_rebuild(spark, data_root):
     folder = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
     merger = IncrementalTransactions(spark, folder)
     first = merger.run(zone.block_docs, zone.receipt_docs)
-    expected = rows(r for r in silver.fct_transactions(silver.current_blocks(zone.block_docs), silver.current_receipts(zone.receipt_docs)).collect())
+    expected = rows(Warehouse(zone).fct_transactions.collect())
     assert rows(r for r in first.collect()) == expected
     versions = merger.facts.committed()
     again = IncrementalTransactions(spark, folder).run(zone.block_docs, zone.receipt_docs)
