@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.keys import block_key, code_key, receipt_key
+from chainlake.functions.keys import block_key
 from chainlake.functions.quantities import hex_to_long
-from chainlake.plans import block_tables, gold, ingest, layers, quality, raw, silver
+from chainlake.plans import block_tables, gold, ingest, layers, load, quality, raw, silver
 from chainlake.plans.lakehouse import Lakehouse
 from chainlake.plans.warehouse import Warehouse
 from chainlake.session import job_dir, prepare, shared_dir
@@ -269,13 +269,16 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- loader
 
 
-def _replay(zone: LandingZone) -> rpc.ReplayEndpoint:
-    return rpc.ReplayEndpoint(zone.rpc_replies)
+def open_load(spark: SparkSession, root: str, job: str, endpoint=None, landed: str | None = None) -> load.LoadRun:
+    """A load run over the zone under ``root``.
 
-
-def _land(lake: Lakehouse, docs: DataFrame, folder: str) -> None:
-    """Append fetched documents to the landing folder of their entity."""
-    docs.write.mode("append").parquet(lake.path("landing", folder))
+    Without an ``endpoint`` the zone's reply log stands in for the node.  Runs that name the same
+    folder ``landed`` go on from each other; by default each job has one of its own.
+    """
+    prepare(spark)
+    zone = LandingZone.open(spark, root)
+    folder = landed or f"{open_lake(spark, root).folder}/landed/{job}"
+    return load.LoadRun(spark, zone, endpoint or rpc.ReplayEndpoint(zone.rpc_replies), folder)
 
 
 def missing_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -301,32 +304,21 @@ def split_rpc_responses(spark: SparkSession, root: str) -> DataFrame:
     return ingest.split_rpc_responses(kept)
 
 
-def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:
-    zone = open_warehouse(spark, root).zone
-    lake = open_lake(spark, root)
-    out = lake.write(ingest.fetch_blocks(zone, _replay(zone)), "runs", "fetch_blocks")
-    _land(lake, ingest.fetched_block_documents(out), "block_docs")
+def fetch_blocks(spark: SparkSession, root: str, endpoint=None, landed: str | None = None) -> DataFrame:
+    """Fetch and land the requested blocks that are missing; failed heights stay for the next run."""
+    out = open_load(spark, root, "fetch_blocks", endpoint, landed).fetch("blocks")
     return out.select("block_number", "outcome", "attempts", "block_hash")
 
 
-def fetch_receipts(spark: SparkSession, root: str) -> DataFrame:
-    zone = open_warehouse(spark, root).zone
-    lake = open_lake(spark, root)
-    out = lake.write(ingest.fetch_receipts(zone, _replay(zone)), "runs", "fetch_receipts")
-    _land(lake, out.where("outcome = 'fetched'").select(
-        receipt_key(F.col("tx_hash")).alias("object_key"), F.col("fetched_at").alias("landed_at"), F.col("result").alias("body")
-    ), "receipt_docs")
+def fetch_receipts(spark: SparkSession, root: str, endpoint=None, landed: str | None = None) -> DataFrame:
+    """Fetch and land the receipts that known transactions lack; failed ones stay for the next run."""
+    out = open_load(spark, root, "fetch_receipts", endpoint, landed).fetch("receipts")
     return out.select("tx_hash", "block_number", "outcome", "attempts", "status")
 
 
-def fetch_address_codes(spark: SparkSession, root: str) -> DataFrame:
-    zone = open_warehouse(spark, root).zone
-    lake = open_lake(spark, root)
-    out = lake.write(ingest.fetch_address_codes(zone, _replay(zone)), "runs", "fetch_address_codes")
-    body = F.to_json(F.struct(F.col("address"), F.col("code").alias("address_code")))
-    _land(lake, out.where("outcome = 'fetched'").select(
-        code_key(F.col("address")).alias("object_key"), F.col("fetched_at").alias("landed_at"), body.alias("body")
-    ), "code_docs")
+def fetch_address_codes(spark: SparkSession, root: str, endpoint=None, landed: str | None = None) -> DataFrame:
+    """Fetch and land the code of every address that has none yet; failed ones stay for the next run."""
+    out = open_load(spark, root, "fetch_address_codes", endpoint, landed).fetch("codes")
     return out.select("address", "outcome", "attempts", "code_length", "is_contract")
 
 
@@ -338,35 +330,34 @@ def write_raw(spark: SparkSession, root: str) -> DataFrame:
     return ingest.write_raw(zone)
 
 
-def load_block_range(spark: SparkSession, root: str) -> DataFrame:
+def load_block_range(spark: SparkSession, root: str, endpoint=None, landed: str | None = None) -> DataFrame:
     """Land missing blocks, then receipts, then codes; report each height; errors as rows."""
-    zone = open_warehouse(spark, root).zone
-    lake = open_lake(spark, root)
-    lake.write(ingest.fetched_documents(zone.rpc_replies), "landing", "fetched_documents")
-    lake.write(rpc.classify(zone.rpc_replies).where("not ok").select(
-        "call_id", "method", "request_key", "error_kind", "error_code", "requested_at"
-    ), "runs", "load_errors")
-    return ingest.load_block_range(zone)
+    return load.load_block_range(open_load(spark, root, "load_block_range", endpoint, landed), open_lake(spark, root))
+
 
+def load_and_refresh(spark: SparkSession, root: str, endpoint=None, landed: str | None = None) -> DataFrame:
+    """Load what the requested ranges lack and bring silver and gold up to date with it."""
+    return load.load_and_refresh(open_load(spark, root, "load_and_refresh", endpoint, landed), open_lake(spark, root))
 
-def resume_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.resume_backfill(open_warehouse(spark, root).zone)
+
+def resume_backfill(spark: SparkSession, root: str, landed: str | None = None) -> DataFrame:
+    """The work still pending for the zone, with what loads have landed in the folder ``landed``."""
+    zone = open_warehouse(spark, root).zone
+    return ingest.resume_backfill(zone.with_landed(spark, landed) if landed else zone)
 
 
 def receipt_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ingest.receipt_coverage(open_warehouse(spark, root).zone)
 
 
-def elt_preview_run(spark: SparkSession, root: str) -> DataFrame:
+def elt_preview_run(spark: SparkSession, root: str, endpoint=None, landed: str | None = None) -> DataFrame:
     """Fetch ten heights, land them indented, snapshot the raw tables once and print the first five heights."""
-    zone = open_warehouse(spark, root).zone
-    lake = open_lake(spark, root)
-    out = lake.write(ingest.elt_preview_run(zone, _replay(zone)), "runs", "elt_preview_run")
+    run, lake = open_load(spark, root, "elt_preview_run", endpoint, landed), open_lake(spark, root)
+    out = lake.write(ingest.elt_preview_run(run.zone, run.endpoint), "runs", "elt_preview_run")
     fetched = out.where("source = 'fetched' and result is not null")
     indented = F.to_json(F.from_json("result", "map<string,variant>"), {"pretty": "true"})
-    _land(lake, fetched.select(block_key(F.col("block_number")).alias("object_key"),
-                               F.col("fetched_at").alias("landed_at"), indented.alias("body")), "block_docs")
-    layers.snapshot_raw_tables(zone, lake)
+    run.land(fetched.select(block_key(F.col("block_number")).alias("object_key"), indented.alias("body")), "block_docs")
+    layers.snapshot_raw_tables(run.zone, lake)
     heights = out.select("block_number", "source", "block_hash")
     heights.orderBy("block_number").show(5, truncate=False)
     return heights

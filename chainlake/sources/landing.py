@@ -10,7 +10,7 @@ before that shuffle and the raw bodies never cross the network.
 from __future__ import annotations
 
 import uuid
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ TABLE_SCHEMAS = {
 DOCUMENT_TABLES = ("block_docs", "receipt_docs", "code_docs")
 
 
+def _files_state(spark: SparkSession, folders: list[str]) -> str:
+    """A short name that changes with the names, sizes and times of the files in some folders."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f for f in folders if path_exists(spark, f)])
+    mark = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("x")).first()
+    return f"{mark.n}-{(mark.x or 0) % (1 << 64):016x}"
+
+
 class LandingZone:
     """The raw tables of one landing zone.
 
@@ -60,27 +67,27 @@ class LandingZone:
         self._state = state or (lambda: uuid.uuid4().hex)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, landed: str | None = None) -> "LandingZone":
-        """The zone under ``root``, with the documents that earlier loads landed in the folder ``landed``."""
+    def open(cls, spark: SparkSession, root: str) -> "LandingZone":
         root = root.rstrip("/")
 
         def read(name: str) -> DataFrame | None:
-            tables = [f"{root}/{name}.parquet"]
-            if landed and name in DOCUMENT_TABLES:
-                tables.append(f"{landed.rstrip('/')}/{name}")
-            found = [spark.read.schema(TABLE_SCHEMAS[name]).parquet(t) for t in tables if path_exists(spark, t)]
-            return reduce(DataFrame.unionByName, found) if found else None
-
-        def state() -> str:
-            folders = [f"{root}/{name}.parquet" for name in DOCUMENT_TABLES]
-            folders += [f"{landed.rstrip('/')}/{name}" for name in DOCUMENT_TABLES] if landed else []
-            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
-                [f for f in folders if path_exists(spark, f)]
-            )
-            mark = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("x")).first()
-            return f"{mark.n}-{(mark.x or 0) % (1 << 64):016x}"
+            path = f"{root}/{name}.parquet"
+            return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path) if path_exists(spark, path) else None
+
+        return cls(loader=read, state=lambda: _files_state(spark, [f"{root}/{name}.parquet" for name in DOCUMENT_TABLES]))
+
+    def with_landed(self, spark: SparkSession, folder: str) -> "LandingZone":
+        """This zone with the documents that loads have landed in ``folder`` as it is now."""
+        tables = {name: f"{folder.rstrip('/')}/{name}" for name in DOCUMENT_TABLES}
+        landed = {name: path for name, path in tables.items() if path_exists(spark, path)}
+        if not landed:
+            return self
+
+        def read(name: str) -> DataFrame | None:
+            own = self.table(name)
+            return own.unionByName(spark.read.schema(TABLE_SCHEMAS[name]).parquet(landed[name])) if name in landed else own
 
-        return cls(loader=read, state=state)
+        return LandingZone(loader=read, state=lambda: f"{self.state}-{_files_state(spark, list(landed.values()))}")
 
     @cached_property
     def state(self) -> str:

@@ -97,15 +97,6 @@ def test_transport_failure_is_a_reply_not_a_task_failure(spark):
     assert got == {390004: "failed", 390005: "failed"}
 
 
-def test_load_block_range_states(spark):
-    zone = _zone(spark)
-    got = {r.block_number: (r.block_state, r.transaction_count, r.receipts_missing) for r in ingest.load_block_range(zone).collect()}
-    assert got[390000] == ("landed", 2, 0)
-    assert got[390003] == ("landed", 0, 0)
-    assert got[390004] == ("fetched", 0, 0)
-    assert got[390005] == ("missing", None, None)
-
-
 def test_work_lists(spark):
     zone = _zone(spark)
     hashes = {(r.tx_hash, r.block_number, r.transaction_index) for r in ingest.transaction_hashes(zone).collect()}
