@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.keys import block_key
-from chainlake.functions.quantities import hex_to_long
-from chainlake.plans import block_tables, gold, ingest, layers, load, quality, raw, silver
+from chainlake.plans import block_tables, forks, gold, ingest, layers, load, quality, raw, silver, star, tokens
 from chainlake.plans.lakehouse import Lakehouse
-from chainlake.plans.warehouse import Warehouse
+from chainlake.plans.warehouse import STAR, Warehouse
 from chainlake.session import job_dir, prepare, shared_dir
 from chainlake.sources import rpc
 from chainlake.sources.landing import LandingZone
@@ -117,7 +116,8 @@ def daily_received(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_contract_calls(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_contract_calls(open_warehouse(spark, root).contract_transactions)
+    wh = open_warehouse(spark, root)
+    return gold.daily_contract_calls(wh.tx_facts, wh.dim_addresses)
 
 
 def daily_counterparties(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +236,12 @@ def account_dim(spark: SparkSession, root: str) -> DataFrame:
     return open_warehouse(spark, root).publish("star", "account_dim")
 
 
+def build_star(spark: SparkSession, root: str) -> DataFrame:
+    """Write the star's three tables and report whether its keys resolve."""
+    wh = open_warehouse(spark, root)
+    return star.star_report({name: wh.publish("star", name) for name in STAR})
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -251,6 +257,11 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_relationships(open_warehouse(spark, root).models())
 
 
+def check_composite_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeats and nulls in the keys of several columns."""
+    return quality.check_composite_keys(open_warehouse(spark, root).models())
+
+
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_accepted_values(open_warehouse(spark, root).models())
 
@@ -414,24 +425,45 @@ def write_block_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def canonical_chain(spark: SparkSession, root: str) -> DataFrame:
     """Every block version ever landed, marked canonical or not by parent links."""
-    from chainlake.operators.chain import canonical_versions
-    from chainlake.sources import landing as L
+    return forks.resolve(forks.version_landings(open_warehouse(spark, root).zone.block_docs).drop("doc"))
 
+
+def reorg_report(spark: SparkSession, root: str) -> DataFrame:
+    """Heights where several block versions landed, and the transactions that the stale ones lost."""
     zone = open_warehouse(spark, root).zone
-    doc = L.block_doc(F.col("body"), fields=("hash", "number", "parentHash"), tx_fields=None)
-    staged = zone.block_docs.select("landed_at", "body", doc.alias("doc"))
-    blocks = staged.where(L.is_block(F.col("doc"), F.col("body"))).select(
-        L.text(F.col("doc.hash")).alias("block_hash"),
-        hex_to_long(F.col("doc.number")).alias("block_number"),
-        L.text(F.col("doc.parentHash")).alias("parent_hash"),
-        "landed_at",
-    ).where(F.col("block_number").isNotNull())
-    versions = blocks.groupBy("block_hash").agg(
-        F.min("block_number").alias("block_number"),
-        F.max_by("parent_hash", "landed_at").alias("parent_hash"),
-        F.max("landed_at").alias("landed_at"),
-    )
-    return canonical_versions(versions)
+    return forks.reorg_report(zone.block_docs, zone.table("head_block_docs"))
+
+
+def settled_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction facts of the canonical chain only, written as a table."""
+    wh = open_warehouse(spark, root)
+    heads = wh.zone.table("head_block_docs")
+    wh.tables.write(forks.settled_transactions(wh.zone.block_docs, heads, wh.stg_transaction_receipts), "silver", "settled_transactions")
+    return wh.tables.publish("silver", "settled_transactions")
+
+
+# ---------------------------------------------------------------- tokens
+
+
+def _transfers(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    return tokens.transfers(wh.stg_transaction_receipts, wh.fct_transactions, wh.zone.table("event_signatures"))
+
+
+def token_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Per token contract and UTC day: transfers, parties and the amount moved."""
+    return tokens.token_transfers(_transfers(spark, root))
+
+
+def token_holders(spark: SparkSession, root: str) -> DataFrame:
+    """Per token contract and address: transfers in and out and the net amount."""
+    return tokens.token_holders(_transfers(spark, root))
+
+
+def miner_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per miner and UTC day: blocks and the fees paid, burnt and kept."""
+    wh = open_warehouse(spark, root)
+    return gold.miner_revenue(wh.fct_blocks, wh.dim_block_details, wh.fct_transactions, wh.dim_transaction_receipts)
 
 
 def approx_daily_active_addresses(spark: SparkSession, root: str) -> DataFrame:

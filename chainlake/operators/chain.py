@@ -26,6 +26,7 @@ _SCAN_SCHEMA = T.StructType(
         T.StructField("bucket", T.LongType()),
         T.StructField("option", T.StringType()),
         T.StructField("block_hash", T.StringType()),
+        T.StructField("block_number", T.LongType()),
         T.StructField("canonical", T.BooleanType()),
         T.StructField("bottom_pick", T.StringType()),
         T.StructField("is_summary", T.BooleanType()),
@@ -66,12 +67,12 @@ def _scan_bucket(width: int):
                         if hsh == expected:
                             pick, pick_parent = hsh, parent_hash
                 for hsh, _ in versions:
-                    out.append((bucket, option, hsh, hsh == pick, None, False))
+                    out.append((bucket, option, hsh, h, hsh == pick, None, False))
                 has_above, expected = pick is not None, pick_parent
                 previous = h
                 if h == bottom:
                     bottom_pick = pick
-            out.append((bucket, option, None, None, bottom_pick, True))
+            out.append((bucket, option, None, None, None, bottom_pick, True))
         return pd.DataFrame(out, columns=[f.name for f in _SCAN_SCHEMA.fields])
 
     return scan
@@ -121,10 +122,8 @@ def canonical_versions(versions: DataFrame, width: int = DEFAULT_WIDTH) -> DataF
     scans = scans.checkpoint(eager=True)
     summary = scans.where("is_summary").select("bucket", "option", "bottom_pick")
     chosen = summary.withColumn("__all", F.lit(0)).groupBy("__all").applyInPandas(_choose, _CHOICE_SCHEMA)
-    marked = scans.where(~F.col("is_summary")).join(F.broadcast(chosen), ["bucket", "option"], "left_semi")
-    flags = marked.select("block_hash", "canonical")
-    out = v.select("block_hash", "block_number").join(flags, "block_hash", "left")
+    out = scans.where(~F.col("is_summary")).join(F.broadcast(chosen), ["bucket", "option"], "left_semi")
     per_height = out.groupBy("block_number").agg(F.max(F.when(F.col("canonical"), F.col("block_hash"))).alias("canonical_hash"))
     return out.join(per_height, "block_number", "left").select(
-        "block_hash", "block_number", F.coalesce("canonical", F.lit(False)).alias("canonical"), "canonical_hash"
+        "block_hash", "block_number", "canonical", "canonical_hash"
     )

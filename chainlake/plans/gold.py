@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.quantities import WEI_TYPE
 from chainlake.operators.ordered import DEFAULT_WIDTH, with_next
+from chainlake.operators.skew import salted_join
 from chainlake.plans.silver import contract_addresses
 
 def zero_wei() -> F.Column:
@@ -49,7 +50,8 @@ def _contract_calls_by(transactions: DataFrame, dim_addresses: DataFrame, keys:
     """Count of transactions to contracts per ``keys``.
 
     Transactions are first counted per ``keys`` and recipient, so a hot contract adds
-    one row per group, not one per transaction, to the join with the contract set.
+    one row per group, not one per transaction, to the join with the contract set, and
+    those rows are dealt over several tasks.
     """
     per_recipient = (
         transactions.where(F.col("to_address").isNotNull())
@@ -58,7 +60,7 @@ def _contract_calls_by(transactions: DataFrame, dim_addresses: DataFrame, keys:
     )
     contracts = contract_addresses(dim_addresses).withColumnRenamed("address", "to_address")
     return (
-        per_recipient.join(contracts, "to_address", "left_semi")
+        salted_join(per_recipient, contracts, "to_address", keys[0], "left_semi")
         .groupBy(*keys)
         .agg(F.sum("n").alias("contract_calls"))
     )
@@ -195,10 +197,9 @@ def daily_received(transactions: DataFrame) -> DataFrame:
     )
 
 
-def daily_contract_calls(contract_tx: DataFrame) -> DataFrame:
-    return contract_tx.groupBy(
-        F.col("from_address").alias("address"), _day("tx_timestamp").alias("activity_date")
-    ).agg(F.count(F.lit(1)).alias("contract_calls"))
+def daily_contract_calls(transactions: DataFrame, dim_addresses: DataFrame) -> DataFrame:
+    days = transactions.select(F.col("from_address").alias("address"), _day("tx_timestamp").alias("activity_date"), "to_address")
+    return _contract_calls_by(days, dim_addresses, ["address", "activity_date"])
 
 
 def daily_counterparties(transactions: DataFrame) -> DataFrame:
@@ -243,11 +244,8 @@ def _sender_day(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
         F.sum(fee).alias("fees"),
         F.sum("value").alias("wei"),
     )
-    flagged = per_pair.join(
-        contracts.select(F.col("address").alias("to_address"), F.lit(True).alias("is_contract")),
-        "to_address",
-        "left",
-    )
+    known = contracts.select(F.col("address").alias("to_address"), F.lit(True).alias("is_contract"))
+    flagged = salted_join(per_pair, known, "to_address", "address", "left")
     return flagged.groupBy("address", "activity_date").agg(
         F.sum("n").alias("transactions_sent"),
         F.coalesce(F.sum("fees"), zero_wei()).cast(WEI_TYPE).alias("total_gas_spent"),
@@ -286,7 +284,8 @@ def address_activity(transactions: DataFrame, dim_addresses: DataFrame) -> DataF
 
 def contract_transactions(transactions: DataFrame, dim_addresses: DataFrame) -> DataFrame:
     contracts = contract_addresses(dim_addresses).withColumnRenamed("address", "to_address")
-    return transactions.join(contracts, "to_address", "left_semi").select(
+    called = transactions.where(F.col("to_address").isNotNull())
+    return salted_join(called, contracts, "to_address", "tx_hash", "left_semi").select(
         "tx_hash", "from_address", "to_address", "value", "tx_timestamp"
     )
 
@@ -295,7 +294,7 @@ def flag_contract_calls(transactions: DataFrame, dim_addresses: DataFrame) -> Da
     contracts = contract_addresses(dim_addresses).select(
         F.col("address").alias("to_address"), F.lit(True).alias("hit")
     )
-    return transactions.select("tx_hash", "to_address").join(contracts, "to_address", "left").select(
+    return salted_join(transactions.select("tx_hash", "to_address"), contracts, "to_address", "tx_hash", "left").select(
         "tx_hash", "to_address", F.coalesce("hit", F.lit(False)).alias("is_contract_call")
     )
 
@@ -438,3 +437,27 @@ def gas_price_percentiles(transactions: DataFrame, receipts: DataFrame) -> DataF
     cuts = F.percentile_approx("effective_gas_price", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)), 1000)
     grouped = days.join(prices, "tx_hash").groupBy("metric_date").agg(F.count(F.lit(1)).alias("priced_transactions"), cuts.alias("p"))
     return grouped.select("metric_date", "priced_transactions", *(F.col("p")[i].alias(f"gas_price_p{n}") for i, n in enumerate((10, 50, 90))))
+
+
+def miner_revenue(fct_blocks: DataFrame, details: DataFrame, transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per miner and UTC day: blocks, fees paid in them, the part burnt as base fee and the part the miner keeps.
+
+    Fees are summed per block before they meet the blocks.  A transaction without gas used or effective price
+    adds nothing and is counted.
+    """
+    base = details.select("block_hash", F.coalesce("base_fee_per_gas", F.lit(0)).cast(WEI_TYPE).alias("base_fee"))
+    priced = transactions.select("tx_hash", "block_hash", "gas_used").join(receipts.select("tx_hash", "effective_gas_price"), "tx_hash", "left")
+    gas, price = F.col("gas_used").cast(WEI_TYPE), F.col("effective_gas_price").cast(WEI_TYPE)
+    paid = F.when(gas.isNotNull() & price.isNotNull(), (gas * price).cast(WEI_TYPE))
+    burnt = F.when(paid.isNotNull(), (gas * F.least(price, F.col("base_fee"))).cast(WEI_TYPE))
+    per_block = priced.join(base, "block_hash").groupBy("block_hash").agg(
+        F.sum(paid).alias("paid"), F.sum(burnt).alias("burnt"), F.count_if(paid.isNull()).alias("unpriced")
+    )
+    days = fct_blocks.join(per_block, "block_hash", "left").groupBy("miner", _day("block_timestamp").alias("revenue_date")).agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("paid").alias("fees_paid"), F.sum("burnt").alias("fees_burnt"), F.sum("unpriced").alias("unpriced_transactions")
+    )
+    out = days.select("miner", "revenue_date", "blocks", _wei_or_zero("fees_paid"), _wei_or_zero("fees_burnt"), _count_or_zero("unpriced_transactions"))
+    return out.select(
+        "miner", "revenue_date", "blocks", "fees_paid", "fees_burnt", (F.col("fees_paid") - F.col("fees_burnt")).cast(WEI_TYPE).alias("miner_tips"),
+        "unpriced_transactions",
+    )

@@ -29,6 +29,13 @@ UNIQUE = (
     ("blocks_metrics", "block_number"),
 )
 
+# Keys of several columns, per model.
+COMPOSITE_KEYS = {
+    "address_activity": ("address", "activity_date"),
+    "contract_usage": ("contract_address", "usage_date"),
+    "fct_log_events": ("tx_hash", "log_index"),
+}
+
 BLOCKS_METRICS_COLUMNS = (
     "block_number", "block_timestamp", "miner", "gas_used", "gas_limit", "gas_utilization_pct",
     "transaction_count", "unique_addresses", "total_eth_transferred", "avg_gas_price", "total_contract_calls",
@@ -129,6 +136,28 @@ def check_relationships(models: Models) -> DataFrame:
     return _union(frames)
 
 
+def check_composite_keys(models: Models) -> DataFrame:
+    """For each declared key of several columns: rows with a null in it, keys that repeat, and the rows too many.
+
+    One grouping of each model by its key answers all three.
+    """
+    frames = []
+    for model, columns in COMPOSITE_KEYS.items():
+        whole = F.lit(True)
+        for c in columns:
+            whole = whole & F.col(c).isNotNull()
+        groups = models[model].groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).select("n", whole.alias("whole"))
+        repeated = F.col("whole") & (F.col("n") > 1)
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        frames.append(groups.agg(
+            total("n").alias("row_count"),
+            total(F.when(~F.col("whole"), F.col("n"))).alias("null_keys"),
+            F.count_if(repeated).alias("repeated_keys"),
+            total(F.when(repeated, F.col("n") - 1)).alias("surplus_rows"),
+        ).select(F.lit(model).alias("model"), F.lit(",".join(columns)).alias("key_columns"), "*"))
+    return _union(frames).withColumn("passed", (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
+
+
 def check_accepted_values(models: Models) -> DataFrame:
     frames = []
     for model, column, values in ACCEPTED:

@@ -69,9 +69,10 @@ def dim_block_details(stg_blocks: DataFrame) -> DataFrame:
     return stg_blocks.select("block_hash", *(hex_to_long(c).alias(c) for c in numbers))
 
 
-def transaction_facts(stg_transactions: DataFrame) -> DataFrame:
-    """The transaction facts that come from the blocks alone (all but ``gas_used``)."""
+def transaction_facts(stg_transactions: DataFrame, *more: str) -> DataFrame:
+    """The transaction facts that come from the blocks alone (all but ``gas_used``), and ``more`` columns as they are."""
     return stg_transactions.select(
+        *more,
         "tx_hash",
         "block_hash",
         "from_address",

@@ -79,3 +79,34 @@ def account_dim(dim_addresses: DataFrame, fct_blocks: DataFrame, transactions: D
         F.coalesce("current_balance", zero_wei()).cast(WEI_TYPE).alias("current_balance"),
         F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("transaction_count"),
     )
+
+
+# Foreign keys of the star: child table, its column, parent table, its key.
+STAR_KEYS = (
+    ("transaction_fact", "block_key", "block_dim", "block_key"),
+    ("transaction_fact", "from_account_key", "account_dim", "account_key"),
+    ("transaction_fact", "to_account_key", "account_dim", "account_key"),
+    ("block_dim", "miner_account_key", "account_dim", "account_key"),
+)
+
+
+def star_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Whether each foreign key of the star resolves: rows of both tables, null keys and keys without a parent."""
+    rows = {name: df.agg(F.count(F.lit(1)).alias("n")) for name, df in tables.items()}
+    out = None
+    for child, column, parent, key in STAR_KEYS:
+        # Counted per key first: a hot account is one row of the join.
+        keys = tables[child].groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[parent].select(F.col(key).alias("k"), F.lit(True).alias("known"))
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+        found = keys.join(known, "k", "left").agg(
+            total(F.lit(True)).alias("child_rows"),
+            total(F.col("k").isNull()).alias("null_keys"),
+            total(F.col("k").isNotNull() & F.col("known").isNull()).alias("unresolved_keys"),
+        )
+        line = found.select(
+            F.lit(child).alias("child_table"), F.lit(column).alias("key_column"), F.lit(parent).alias("parent_table"), "child_rows",
+            rows[parent].scalar().alias("parent_rows"), "null_keys", "unresolved_keys",
+        )
+        out = line if out is None else out.unionByName(line)
+    return out

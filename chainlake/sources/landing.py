@@ -29,6 +29,8 @@ TABLE_SCHEMAS = {
         "call_id bigint, request_id bigint, method string, params string, requested_at timestamp, "
         "http_status int, body string"
     ),
+    "head_block_docs": "object_key string, landed_at timestamp, body string",
+    "event_signatures": "signature_id bigint, topic string, signature string, submitted_at timestamp",
     "backfill_requests": (
         "request_id bigint, start_block bigint, end_block bigint, requested_at timestamp, loader string"
     ),
