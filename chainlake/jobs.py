@@ -20,6 +20,7 @@ from chainlake.plans.warehouse import STAR, Warehouse
 from chainlake.session import job_dir, prepare, shared_dir
 from chainlake.sources import rpc
 from chainlake.sources.landing import LandingZone
+from chainlake.streaming.incremental import merge_landings
 
 
 def open_lake(spark: SparkSession, root: str) -> Lakehouse:
@@ -476,11 +477,8 @@ def approx_contract_callers(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the landings that no earlier run has taken into the transaction facts, day by day."""
-    from chainlake.streaming.incremental import IncrementalTransactions
-
     zone = open_warehouse(spark, root).zone
-    merger = IncrementalTransactions(spark, open_lake(spark, root).path("incremental", "transactions"))
-    return merger.run(zone.block_docs, zone.receipt_docs)
+    return merge_landings(spark, open_lake(spark, root).path("incremental", "documents"), zone.block_docs, zone.receipt_docs)
 
 
 def gas_price_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,7 @@
-"""Incremental merge of new landings into the transaction facts, one UTC day at a time.
+"""Incremental merge of new landings into the transaction facts, one UTC day of landings at a time.
 
-The merge remembers which landings it has taken, by key and time, so a later run takes
-all others, however late they arrive.  They are merged in day batches, in order.  Each
-batch upserts the block and receipt state by key (a block landing replaces the earlier
-version of its key and that version's transactions; a receipt landing replaces the
-earlier receipt and fills ``gas_used``), then writes the facts derived from the state
-and last of all the landings taken, which commits it.  After a stop the next run redoes
-the uncommitted batch from the last committed state.
+A landing is new if it is later than the stored document of its key, however late it arrives.  A stop
+loses nothing: what was not merged is still new to the next run.
 """
 
 from __future__ import annotations
@@ -14,31 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.streaming.landing_streams import LandingState, models_from, with_kind
-from chainlake.streaming.state import VersionedTable, day_batches
+from chainlake.streaming.documents import KINDS, CurrentDocuments
 
-class IncrementalTransactions:
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.state = LandingState(spark, folder)
-        self.facts = VersionedTable(spark, f"{folder.rstrip('/')}/fct_transactions")
-        self.taken = VersionedTable(spark, f"{folder.rstrip('/')}/taken_landings")
 
-    def run(self, block_docs: DataFrame, receipt_docs: DataFrame) -> DataFrame:
-        landings = with_kind(block_docs, "block").unionByName(with_kind(receipt_docs, "receipt"))
-        versions = self.taken.committed()
-        if versions:
-            landings = landings.join(self.taken.read_versions(versions), ["object_key", "landed_at"], "left_anti")
-        days = day_batches(landings)
-        for version, day in enumerate(days, versions[-1] + 1 if versions else 0):
-            batch = landings.where(F.to_date("landed_at") == F.lit(day))
-            self.state.apply(batch, version)
-            self.facts.write(models_from(self.state).fct_transactions, version)
-            self.taken.write(batch.select("object_key", "landed_at").distinct(), version)
-        return self.result()
+def merge_landings(spark: SparkSession, folder: str, block_docs: DataFrame, receipt_docs: DataFrame) -> DataFrame:
+    """Merge what is new into the documents under ``folder``; returns the transaction facts over them.
 
-    def result(self) -> DataFrame:
-        out = self.facts.read_latest()
-        if out is None:
-            return models_from(self.state).fct_transactions
-        return out
+    A block landing replaces the earlier version of its key and that version's transactions; a receipt
+    landing replaces the earlier one and with it the gas used.
+    """
+    documents = CurrentDocuments(spark, folder)
+    day = F.to_date("landed_at")
+    new = {kind: documents.newer(docs, kind) for kind, docs in zip(KINDS, (block_docs, receipt_docs))}
+    days = {r.d for docs in new.values() for r in docs.select(day.alias("d")).distinct().collect()}
+    for d in sorted(days):
+        for kind, docs in new.items():
+            documents.apply(docs.where(day == F.lit(d)), kind)
+    return documents.models().fct_transactions

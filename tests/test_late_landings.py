@@ -11,7 +11,7 @@ from chainlake.plans.lakehouse import Lakehouse
 from chainlake.plans.warehouse import Warehouse
 from chainlake.session import prepare
 from chainlake.sources import rpc
-from chainlake.streaming.incremental import IncrementalTransactions
+from chainlake.streaming.incremental import merge_landings
 from tests import golden as G
 from tests.compare import rows
 
@@ -26,8 +26,8 @@ def test_merge_takes_landings_of_a_day_already_merged(spark):
     folder = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
     early = zone.block_docs.where(~F.col("object_key").endswith(G.docs()[0][0][0].split("/")[-1]))
     assert early.count() < zone.block_docs.count()
-    IncrementalTransactions(spark, folder).run(early, zone.receipt_docs)
-    merged = IncrementalTransactions(spark, folder).run(zone.block_docs, zone.receipt_docs)
+    merge_landings(spark, folder, early, zone.receipt_docs)
+    merged = merge_landings(spark, folder, zone.block_docs, zone.receipt_docs)
     assert rows(merged.collect()) == _facts(zone)
 
 

@@ -1,5 +1,7 @@
-"""Streams of landings, stopped and restarted, end equal to the batch models."""
+"""Streams of landings, stopped and restarted, end equal to the batch models and touch only what changed."""
 
+import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -9,63 +11,73 @@ from chainlake.plans.warehouse import Warehouse
 from chainlake.session import prepare
 from chainlake.sources.landing import LandingZone
 from chainlake.streaming import landing_streams as S
-from chainlake.streaming.incremental import IncrementalTransactions
+from chainlake.streaming.documents import CurrentDocuments
+from chainlake.streaming.incremental import merge_landings
+from tests import golden as G
 from tests.compare import rows
 
+MARTS = [S.DailyMetrics, S.AddressActivity]
 
-def _arrive_in_three_legs(spark, zone, folder):
-    """Write the landings out in three landed_at ranges, one range per call."""
-    landings = S.with_kind(zone.block_docs, "block").unionByName(S.with_kind(zone.receipt_docs, "receipt"))
-    cuts = landings.select(F.percentile_approx(F.unix_micros("landed_at"), [1 / 3, 2 / 3]).alias("q")).first().q
-    legs = [
-        F.unix_micros("landed_at") <= F.lit(cuts[0]),
-        (F.unix_micros("landed_at") > F.lit(cuts[0])) & (F.unix_micros("landed_at") <= F.lit(cuts[1])),
-        F.unix_micros("landed_at") > F.lit(cuts[1]),
-    ]
-    for i, cond in enumerate(legs):
-        landings.where(cond).repartition(3).write.parquet(f"{folder}/arrivals/leg_{i}")
-        yield i
 
+def _landings(zone):
+    return S.with_kind(zone.block_docs, "block").unionByName(S.with_kind(zone.receipt_docs, "receipt"))
 
-@pytest.mark.parametrize("compact_every", [2, 16])
-def test_stream_equals_batch_after_restarts(spark, data_root, compact_every):
+
+def _stream(spark, documents, mart, folder, landings, leg):
+    """One more leg of landings arrives; the stream is started again from its checkpoint."""
+    landings.repartition(2).write.parquet(f"{folder}/arrivals/leg_{leg}")
+    S.run_landing_stream(S.read_landings(spark, f"{folder}/arrivals/*"), documents, f"{folder}/checkpoint", mart)
+
+
+@pytest.mark.parametrize("kind", MARTS)
+def test_stream_equals_batch_after_restarts(spark, data_root, kind):
     prepare(spark)
-    root = f"{data_root}/sf0.01"
-    zone = LandingZone.open(spark, root)
+    zone = LandingZone.open(spark, f"{data_root}/sf0.001")
     folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    state = S.LandingState(spark, f"{folder}/state", compact_every=compact_every)
-    daily = S.MartRefresher(state, "daily_metrics", S.daily_metrics_from)
-    for _ in _arrive_in_three_legs(spark, zone, folder):
-        stream = (
-            spark.readStream.schema("kind string, object_key string, landed_at timestamp, body string")
-            .option("maxFilesPerTrigger", 2)
-            .parquet(f"{folder}/arrivals/*")
-        )
-        S.run_landing_stream(stream, state, f"{folder}/checkpoint", after_batch=daily)
+    documents = CurrentDocuments(spark, f"{folder}/documents")
+    mart = kind(documents, zone.code_docs)
+    landings = _landings(zone)
+    cut = landings.select(F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("q")).first().q
+    # The later half arrives first.
+    for leg, part in enumerate((F.unix_micros("landed_at") > cut, F.unix_micros("landed_at") <= cut)):
+        _stream(spark, documents, mart, folder, landings.where(part), leg)
     wh = Warehouse(zone)
-    assert rows(r for r in S.blocks_facts(state).collect()) == rows(r for r in wh.fct_blocks.collect())
-    assert rows(r for r in S.log_facts(state).collect()) == rows(r for r in wh.fct_log_events.collect())
-    assert rows(r for r in daily.result().collect()) == rows(r for r in wh.daily_metrics.collect())
-    # a restart with nothing new changes nothing
-    stream = spark.readStream.schema("kind string, object_key string, landed_at timestamp, body string").parquet(
-        f"{folder}/arrivals/*"
-    )
-    before = len(state.entities["block"].committed())
-    S.run_landing_stream(stream, state, f"{folder}/checkpoint", after_batch=daily)
-    assert len(state.entities["block"].committed()) == before
-    if compact_every == 2:
-        assert state.entities["block"].snapshots.committed()
-
-
-def test_incremental_merge_equals_full_rebuild(spark, data_root):
+    assert rows(mart.result().collect()) == rows(getattr(wh, kind.name).collect())
+    assert rows(documents.models().fct_blocks.collect()) == rows(wh.fct_blocks.collect())
+    assert rows(documents.models().fct_log_events.collect()) == rows(wh.fct_log_events.collect())
+
+
+@pytest.mark.parametrize("kind", MARTS)
+def test_rows_whose_last_block_breaks_go(spark, kind):
+    prepare(spark)
+    blocks, receipts, codes = G.docs()
+    broken = [(key, at + dt.timedelta(days=9), '{"hash":') for key, at, _ in blocks[2:]]  # made-up truncated JSON
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    zone, later = G.zone(spark, blocks, receipts, codes), G.zone(spark, broken, [], codes)
+    documents = CurrentDocuments(spark, f"{folder}/documents")
+    mart = kind(documents, zone.code_docs)
+    for leg, landings in enumerate((_landings(zone), _landings(later))):
+        _stream(spark, documents, mart, folder, landings, leg)
+    expected = getattr(Warehouse(G.zone(spark, blocks + broken, receipts, codes)), kind.name)
+    assert rows(mart.result().collect()) == rows(expected.collect())
+    assert spark.read.parquet(f"{folder}/documents/quarantine").count() == 2
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_merge_equals_full_rebuild_and_rewrites_only_what_changed(spark, data_root):
     prepare(spark)
     zone = LandingZone.open(spark, f"{data_root}/odd")
     folder = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
-    merger = IncrementalTransactions(spark, folder)
-    first = merger.run(zone.block_docs, zone.receipt_docs)
-    expected = rows(Warehouse(zone).fct_transactions.collect())
-    assert rows(r for r in first.collect()) == expected
-    versions = merger.facts.committed()
-    again = IncrementalTransactions(spark, folder).run(zone.block_docs, zone.receipt_docs)
-    assert merger.facts.committed() == versions
-    assert rows(r for r in again.collect()) == expected
+    last = zone.block_docs.where("object_key like 'blocks/%'").orderBy(F.desc("object_key")).first().object_key
+    early = zone.block_docs.where(F.col("object_key") != last)
+    merge_landings(spark, folder, early, zone.receipt_docs)
+    before = _files(folder)
+    merged = merge_landings(spark, folder, zone.block_docs, zone.receipt_docs)
+    assert rows(merged.collect()) == rows(Warehouse(zone).fct_transactions.collect())
+    after = _files(folder)
+    assert len({os.path.dirname(f) for f in after - before}) == 1
+    merge_landings(spark, folder, zone.block_docs, zone.receipt_docs)
+    assert _files(folder) == after
