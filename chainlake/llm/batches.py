@@ -28,6 +28,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars:
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # A worker lives on after its task; what Arrow has set aside would add up from stage to stage.
+    pa.default_memory_pool().release_unused()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -73,9 +73,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def unlikely_distance(similarity: float, coordinates: int) -> float:
-    """Bits in which sketches of that many one-byte coordinates differ for fewer than one similar pair in a thousand."""
+    """Bits in which sketches of that many one-byte coordinates differ for fewer than one similar pair in a billion."""
     apart = 1 - similarity  # a coordinate differs so often, and then in four of its bits, with variance two
-    return coordinates * 4 * apart + 3.2 * math.sqrt(coordinates * (18 * apart - 16 * apart * apart))
+    return coordinates * 4 * apart + 6 * math.sqrt(coordinates * (18 * apart - 16 * apart * apart))
 
 
 def _bits_apart(column: str, numbers: int) -> Column:

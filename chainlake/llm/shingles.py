@@ -6,6 +6,8 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 CACHED_WORDS = 400_000
+# A hash is quick to take again, so few are kept.
+HASHED_WORDS = 100_000
 PARITY_BITS = 1024
 _A = np.uint64(0x9E3779B97F4A7C15)
 _B = np.uint64(0xBF58476D1CE4E5B9)
@@ -21,10 +23,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """Word to 64-bit hash, remembered up to CACHED_WORDS words."""
+    """Word to 64-bit hash, remembered up to HASHED_WORDS words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= HASHED_WORDS:
             self.clear()
         value = self[word] = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         return value
