@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,14 @@ SLICE_CHARS = 800_000
 BROADCAST_ROWS = 2_000_000
 
 
+def _give_back_memory() -> None:
+    """Return what is free to the system: a worker lives on after its task, and its memory would add up over stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``chars`` bytes of text, one row at least."""
     for batch in batches:
@@ -28,8 +37,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars:
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
-    # A worker lives on after its task; what Arrow has set aside would add up from stage to stage.
-    pa.default_memory_pool().release_unused()
+    _give_back_memory()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
