@@ -41,3 +41,11 @@ def test_daily_and_contract_estimates_on_sample(spark, data_root):
             assert callers[k].approx_callers == t.unique_callers
         else:
             assert abs(callers[k].approx_callers - t.unique_callers) <= 0.03 * t.unique_callers
+
+
+def test_values_that_share_a_hash_are_still_counted(spark):
+    """Among many groups of a hundred values some hold two with one hash; every count is exact all the same."""
+    groups = spark.range(3_000_000).select((F.col("id") % 30_000).alias("g"), F.sha1(F.col("id").cast("string")).alias("v"))
+    wrong = groups.groupBy("g").agg(approx_distinct("v").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("v", 16)).alias("one"))
+    found = wrong.agg(F.count_if(F.col("n") != 100).alias("both"), F.count_if(F.col("one") != 100).alias("one")).first()
+    assert found.one > 0 and found.both == 0
