@@ -100,11 +100,10 @@ def test_leaks_with_substituted_words_are_found(spark):
 
 
 def test_leaks_are_found_whichever_words_are_substituted(spark):
-    rng = np.random.default_rng(7)
     items = {n: [f"i{n}w{k}" for k in range(n)] for n in [*range(8, 21), 64]}
-    # Every choice of as many substituted words as a short item may have, and 20 equal words spread over a long one.
+    # Every choice of as many substituted words as an item may have; of the long one, only 20 words in the middle are there.
     changes = [(n, c) for n in range(8, 21) for c in combinations(range(n), n // 5)]
-    changes += [(64, [k for k in range(64) if k not in kept]) for kept in (range(0, 60, 3), *(rng.choice(64, 20, replace=False) for _ in range(50)))]
+    changes += [(64, (*range(22), *(22 + k for k in c), *range(42, 64))) for c in combinations(range(20), 4)]
     rows = [(i, " ".join(["before", *(f"x{k}" if k in c else w for k, w in enumerate(items[n])), "after"])) for i, (n, c) in enumerate(changes)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
@@ -112,6 +111,39 @@ def test_leaks_are_found_whichever_words_are_substituted(spark):
     assert found == {(i, n, 1, n - len(c)) for i, (n, c) in enumerate(changes)}
 
 
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    rng = np.random.default_rng(11)
+    # Few different words, so that unlike texts share many seeds; each document repeats a part of an item.
+    items = [[f"w{x}" for x in rng.integers(0, 12, n)] for n in (8, 15, 19, 20, 33, 90)]
+    docs = []
+    for i in range(120):
+        item = items[i % 6]
+        first = int(rng.integers(0, len(item) // 2))
+        part = [w if rng.random() > 0.2 else "other" for w in item[first : first + int(rng.integers(6, 60))]]
+        docs.append([f"w{x}" for x in rng.integers(0, 12, i % 5)] + part + [f"w{x}" for x in rng.integers(0, 12, i % 7)])
+
+    def leaks(doc, item):
+        size = min(20, len(item))
+        for start in range(-len(item), len(doc)):
+            same = [0 <= start + k < len(doc) and doc[start + k] == w for k, w in enumerate(item)]
+            if any(5 * sum(same[k : k + size]) >= 4 * size for k in range(len(item) - size + 1)):
+                yield sum(same), -start
+
+    expected = {(d, i, -best[1], best[0]) for d, doc in enumerate(docs) for i, item in enumerate(items) if (best := max(leaks(doc, item), default=None))}
+    tables = [spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(x)], f"{key} long, text string") for key, x in (("doc_id", docs), ("item_id", items))]
+    assert {(r.doc_id, r.item_id, r.start, r.n_matched) for r in decontamination.find_leaks(*tables).collect()} == expected
+    assert 20 < len(expected) < 200
+
+
+def test_long_unlike_texts_are_no_leaks(spark):
+    rng = np.random.default_rng(12)
+    # Frequent words as in prose: long texts have many equal words in place by chance.
+    share = 1 / np.arange(1, 2001)
+    texts = [" ".join(f"w{x}" for x in rng.choice(2000, 1000, p=share / share.sum())) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts[:40])), "doc_id long, text string")
+    assert decontamination.find_leaks(docs, spark.createDataFrame(list(enumerate(texts[40:])), "item_id long, text string")).count() == 0
+
+
 def test_notices_are_found_wherever_their_lines_break(spark):
     notices = {
         "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
