@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,97 +14,111 @@ from chainlake.llm.batches import hashed_sample, text_slices
 
 UNKNOWN = "und"
 UNITS = 16
-# The network reads words of lower-case letters; longer ones are read in runs of so many bytes.
-LONGEST = 24
-CACHED_WORDS = 500_000
-# The model is fitted on this many documents and words of each, chosen by hash from whole texts.
-TRAINING_DOCS, TRAINING_WORDS = 3_000, 24
-STEPS, BATCH, RATE = 500, 256, 0.01
-
-_WORD = re.compile(r"[^\W\d_]+")
-
-
-def _sigmoid(x):
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-def _run(byte, p, side):
-    """Hidden states (length, batch, units) of one direction, and what back-propagation needs."""
-    table, inner = p[f"table_{side}"], p[f"inner_{side}"]
+# The network reads texts in windows of so many bytes, across words, signs and spaces.
+WINDOW = 64
+# Windows read at once: their states stay in the processor's cache.
+READ_AT_ONCE = 1024
+# The model is fitted on this many documents and windows, chosen by hash from all windows of their texts.
+TRAINING_DOCS, TRAINING_WINDOWS = 3_000, 30_000
+STEPS, BATCH, RATE = 400, 128, 0.01
+
+_LETTER = re.compile(r"[^\W\d_]")
+# Bytes that count when a text's positions are pooled: ASCII letters and all of longer characters.
+IN_LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
+
+
+def _run(byte, p, side, kept=None):
+    """Hidden states (window, batch, units) of one direction; ``kept`` takes what back-propagation needs."""
+    states = np.empty((*byte.shape, UNITS), np.float32)
     h = np.zeros((byte.shape[1], UNITS), np.float32)
-    states, kept = [], []
-    for column in byte:
-        x, u = table[column], h @ inner
-        gates = _sigmoid(x[:, : 2 * UNITS] + u[:, : 2 * UNITS])
-        keep, reset, u = gates[:, :UNITS], gates[:, UNITS:], u[:, 2 * UNITS :]
-        new = np.tanh(x[:, 2 * UNITS :] + reset * u)
-        kept.append((column, h, keep, reset, u, new))
-        h = new + keep * (h - new)
-        states.append(h)
-    return np.stack(states), kept
-
-
-def _back(p, side, kept, d_states, grads):
-    """Back-propagation through time for one direction; adds to ``grads``."""
-    inner, carry = p[f"inner_{side}"], np.zeros_like(d_states[0])
-    for (column, h, keep, reset, u, new), d in zip(reversed(kept), d_states[::-1]):
-        d = d + carry
-        d_new = d * (1 - keep) * (1 - new * new)
-        d_keep = d * (h - new) * keep * (1 - keep)
-        d_reset = d_new * u * reset * (1 - reset)
-        d_x = np.concatenate([d_keep, d_reset, d_new], 1)
-        d_u = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-        np.add.at(grads[f"table_{side}"], column, d_x)
-        grads[f"inner_{side}"] += h.T @ d_u
-        carry = d * keep + d_u @ inner.T
-
-
-def _positions(byte, p):
-    """Language probabilities at every position of words of one length: (length, batch, languages)."""
-    ahead, kept_a = _run(byte, p, "a")
-    back, kept_b = _run(byte[::-1], p, "b")
-    both = np.concatenate([ahead, back[::-1]], 2)
-    out = both @ p["out"] + p["bias"]
-    out = np.exp(out - out.max(2, keepdims=True))
-    return out / out.sum(2, keepdims=True), both, kept_a, kept_b
-
-
-def by_length(words: list[str]) -> dict[int, tuple[list[int], np.ndarray]]:
-    """Words as byte matrices (length, count) with the places of the words; long ones in several runs."""
-    places, runs = defaultdict(list), defaultdict(list)
-    for i, word in enumerate(words):
-        raw = word.encode("utf-8", "surrogatepass")
-        for at in range(0, len(raw), LONGEST):
-            run = raw[at : at + LONGEST]
-            places[len(run)].append(i)
-            runs[len(run)].append(run)
-    return {n: (places[n], np.frombuffer(b"".join(runs[n]), np.uint8).reshape(-1, n).T) for n in runs}
-
-
-def fit(words: list[str], languages: list[str], seed: int = 7) -> dict:
-    """Train on words with their documents' languages: every position of a word carries its label."""
+    for column, state in zip(byte, states):
+        gates = p[f"gates_{side}"].take(column, 0)
+        gates += h @ p[f"inner_gates_{side}"]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        keep, reset = gates[:, :UNITS], gates[:, UNITS:]
+        u = h @ p[f"inner_new_{side}"]
+        new = np.tanh(p[f"new_{side}"].take(column, 0) + reset * u)
+        if kept is not None:
+            kept.append((h, keep, reset, u, new))
+        np.subtract(h, new, out=state)
+        state *= keep
+        state += new
+        h = state
+    return states
+
+
+def _by_byte(byte, d):
+    """Sums of the rows of ``d`` (window, batch, units) for each of the 256 bytes."""
+    flat = byte.ravel()
+    order = np.argsort(flat, kind="stable")
+    found, first = np.unique(flat[order], return_index=True)
+    out = np.zeros((256, d.shape[2]), np.float32)
+    out[found] = np.add.reduceat(d.reshape(len(flat), -1)[order], first)
+    return out
+
+
+def _back(byte, p, side, kept, d_states):
+    """Gradients of one direction by back-propagation through time."""
+    inner_gates, inner_new = p[f"inner_gates_{side}"], p[f"inner_new_{side}"]
+    d_gates = np.empty((*byte.shape, 2 * UNITS), np.float32)
+    d_new = np.empty((*byte.shape, UNITS), np.float32)
+    grads = {f"inner_gates_{side}": np.zeros_like(inner_gates), f"inner_new_{side}": np.zeros_like(inner_new)}
+    carry = np.zeros_like(d_states[0])
+    for i in reversed(range(len(byte))):
+        h, keep, reset, u, new = kept[i]
+        d = d_states[i] + carry
+        d_new[i] = d * (1 - keep) * (1 - new * new)
+        # Gates are half a tanh of half their input; the halves are in the weights.
+        d_gates[i, :, :UNITS] = d * (h - new) * 2 * keep * (1 - keep)
+        d_gates[i, :, UNITS:] = d_new[i] * u * 2 * reset * (1 - reset)
+        d_u = d_new[i] * reset
+        grads[f"inner_gates_{side}"] += h.T @ d_gates[i]
+        grads[f"inner_new_{side}"] += h.T @ d_u
+        carry = d * keep + d_gates[i] @ inner_gates.T + d_u @ inner_new.T
+    return grads | {f"gates_{side}": _by_byte(byte, d_gates), f"new_{side}": _by_byte(byte, d_new)}
+
+
+def _positions(byte, p, kept=(None, None)):
+    """Language probabilities at every position (languages, window * batch), and both directions' states."""
+    ahead, back = _run(byte, p, "a", kept[0]), _run(byte[::-1], p, "b", kept[1])[::-1]
+    out = p["out_a"].T @ ahead.reshape(-1, UNITS).T + p["out_b"].T @ back.reshape(-1, UNITS).T + p["bias"][:, None]
+    out -= out.max(0)
+    np.exp(out, out=out)
+    out /= out.sum(0)
+    return out, ahead, back
+
+
+def windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts in rows of WINDOW bytes, the last of each text filled with zeros, and the text of each row."""
+    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    counts = [-(-len(r) // WINDOW) for r in raw]
+    joined = b"".join(r.ljust(n * WINDOW, b"\0") for r, n in zip(raw, counts))
+    return np.frombuffer(joined, np.uint8).reshape(-1, WINDOW), np.repeat(np.arange(len(texts)), counts)
+
+
+def fit(byte: np.ndarray, languages: list[str], seed: int = 7) -> dict:
+    """Train on windows with their documents' languages: every position in letters carries that label."""
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
     near = lambda *shape: rng.normal(0, 0.15, shape).astype(np.float32)
-    p = {f"table_{s}": near(256, 3 * UNITS) for s in "ab"} | {f"inner_{s}": near(UNITS, 3 * UNITS) for s in "ab"}
-    p |= {"out": near(2 * UNITS, len(names)), "bias": np.zeros(len(names), np.float32)}
+    p = {"bias": np.zeros(len(names), np.float32)}
+    for s in "ab":
+        p |= {f"gates_{s}": near(256, 2 * UNITS), f"new_{s}": near(256, UNITS), f"out_{s}": near(UNITS, len(names))}
+        p |= {f"inner_gates_{s}": near(UNITS, 2 * UNITS), f"inner_new_{s}": near(UNITS, UNITS)}
     target = np.array([names.index(x) for x in languages])
-    groups = [(target[places], byte) for places, byte in by_length(words).values()]
-    share = np.array([byte.size for _, byte in groups], float)
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     for step in range(1, STEPS + 1) if len(names) > 1 else ():
-        labels, byte = groups[rng.choice(len(groups), p=share / share.sum())]
-        pick = rng.integers(0, len(labels), BATCH)
-        labels, byte = labels[pick], byte[:, pick]
-        d, both, kept_a, kept_b = _positions(byte, p)
-        d[:, np.arange(BATCH), labels] -= 1
-        d /= d.shape[0] * BATCH
-        grads = {k: np.zeros_like(v) for k, v in p.items()}
-        grads["out"] = np.einsum("tbh,tbc->hc", both, d)
-        grads["bias"] = d.sum((0, 1))
-        d_both = d @ p["out"].T
-        _back(p, "a", kept_a, d_both[:, :, :UNITS], grads)
-        _back(p, "b", kept_b, d_both[::-1, :, UNITS:], grads)
+        pick = rng.integers(0, len(target), BATCH)
+        part, kept = byte[pick].T.astype(np.intp), ([], [])
+        d, ahead, back = _positions(part, p, kept)
+        d[np.tile(target[pick], WINDOW), np.arange(d.shape[1])] -= 1
+        d *= IN_LETTERS[part].ravel() / max(1, IN_LETTERS[part].sum())
+        d = d.astype(np.float32)
+        grads = {"bias": d.sum(1), "out_a": (d @ ahead.reshape(-1, UNITS)).T, "out_b": (d @ back.reshape(-1, UNITS)).T}
+        grads |= _back(part, p, "a", kept[0], (p["out_a"] @ d).T.reshape(ahead.shape))
+        grads |= _back(part[::-1], p, "b", kept[1], (p["out_b"] @ d).T.reshape(ahead.shape)[::-1])
         for k, g in grads.items():  # Adam, with a rate that falls to zero
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
@@ -113,64 +126,40 @@ def fit(words: list[str], languages: list[str], seed: int = 7) -> dict:
     return {"names": names, "weights": p}
 
 
-class Reader:
-    """Pools position probabilities over whole texts; each distinct word is read once and remembered."""
-
-    def __init__(self, model: dict) -> None:
-        self.model, self.known, self.sums = model, {}, np.zeros((0, len(model["names"]) + 1), np.float32)
-
-    def _learn(self, words: list[str]) -> None:
-        sums = np.zeros((len(words), self.sums.shape[1]), np.float32)
-        for places, byte in by_length(words).values():
-            for i in range(0, len(places), 4096):
-                probs = _positions(byte[:, i : i + 4096], self.model["weights"])[0]
-                np.add.at(sums[:, :-1], places[i : i + 4096], probs.sum(0))
-                np.add.at(sums[:, -1], places[i : i + 4096], len(byte))
-        sums[[not any(map(str.isalpha, w)) for w in words]] = 0
-        self.known.update(zip(words, range(len(self.sums), len(self.sums) + len(words))))
-        self.sums = np.concatenate([self.sums, sums])
-
-    def read(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its mean probability over all letters' bytes."""
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.sums = {}, self.sums[:0]
-        found = [_WORD.findall((t or "").lower()) for t in texts]
-        new: set[str] = set()
-        for words in found:
-            new.update(words)
-        self._learn(list(new - self.known.keys()))
-        pooled = np.zeros((len(texts), self.sums.shape[1]))
-        for i, words in enumerate(found):
-            pooled[i] = self.sums[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0, dtype=np.float64)
-        size, probs = pooled[:, -1], pooled[:, :-1]
-        if not probs.shape[1]:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        best = probs.argmax(1)
-        score = np.clip(probs[np.arange(len(texts)), best] / np.maximum(size, 1), 0, 1)
-        return [self.model["names"][b] if n else UNKNOWN for b, n in zip(best, size)], score
-
-
-def train(docs: DataFrame, allowed=None, docs_limit: int = TRAINING_DOCS, words_each: int = TRAINING_WORDS) -> dict:
+def read(texts: list[str | None], model: dict) -> tuple[list[str], np.ndarray]:
+    """The likeliest language of each text and its mean probability over all bytes in letters."""
+    names, (byte, owner) = model["names"], windows(texts)
+    pooled = np.zeros((len(names) + 1, len(texts)))
+    for i in range(0, len(byte) if names else 0, READ_AT_ONCE):
+        part = byte[i : i + READ_AT_ONCE].T.astype(np.intp)
+        counted = IN_LETTERS[part]
+        probs = _positions(part, model["weights"])[0].reshape(len(names), *part.shape)
+        for total, values in zip(pooled, [*(probs * counted).sum(1), counted.sum(0)]):
+            total += np.bincount(owner[i : i + READ_AT_ONCE], values, len(texts))
+    known = [bool(names and _LETTER.search(t or "")) for t in texts]
+    if not names:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    best = pooled[:-1].argmax(0)
+    score = np.clip(pooled[best, np.arange(len(texts))] / np.maximum(pooled[-1], 1), 0, 1)
+    return [names[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0)
+
+
+def train(docs: DataFrame, allowed=None, docs_limit: int = TRAINING_DOCS, windows_limit: int = TRAINING_WINDOWS) -> dict:
     """Fit the network on a bounded sample of the documents with a language, by text and lang alone.
 
-    ``allowed`` is a condition on rows that may be learnt from.  Rows and words are chosen by hash, so
-    the sample is the same in every run and comes from whole texts.
+    ``allowed`` is a condition on rows that may be learnt from.  Documents and windows are chosen by
+    hash, so the sample is the same in every run and comes from whole texts.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if allowed is None else allowed))
     sample = hashed_sample(known.select("doc_id", "text", "lang"), docs_limit)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            words, langs = [], []
-            for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
-                found = [w for w in _WORD.findall(text.lower()) if w.isalpha()]
-                picks = np.random.default_rng(len(text)).permutation(len(found))[:words_each]
-                words += [found[i] for i in picks]
-                langs += [lang] * len(picks)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(langs, pa.string())], ["word", "lang"])
+            byte, owner = windows(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in byte], pa.binary()), part.column("lang").take(pa.array(owner))], ["bytes", "lang"])
 
-    rows = sorted((r.word, r.lang) for r in sample.select("text", "lang").mapInArrow(choose, "word string, lang string").collect())
-    return fit([w for w, _ in rows], [x for _, x in rows])
+    rows = sample.select("text", "lang").mapInArrow(cut, "bytes binary, lang string").orderBy(F.xxhash64("bytes"), "bytes", "lang").limit(windows_limit).collect()
+    return fit(np.frombuffer(b"".join(r["bytes"] for r in rows), np.uint8).reshape(-1, WINDOW), [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: dict) -> DataFrame:
@@ -181,9 +170,8 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(model)
         for part in text_slices(batches):
-            names, scores = reader.read(part.column("text").to_pylist())
+            names, scores = read(part.column("text").to_pylist(), model)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
