@@ -13,7 +13,8 @@ from chainlake.llm.batches import checked_broadcast, read_table, stored
 from chainlake.llm.tokens import tokenizer_file
 
 # A text whose letters fit no language better than this is no prose in any language that the model knows.
-LEAST_SCORE = 0.35
+# Texts of one or two common words stay: they score little above this, since several languages have them.
+LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
