@@ -54,3 +54,10 @@ def sum_text(sums: list[Column]) -> Column:
     size = F.when(carry < 0, F.concat(below_zero.cast("string"), minus)).otherwise(F.concat(carry.cast("string"), text))
     plain = F.regexp_replace(size, "^0+(?=.)", "")
     return F.when(carry < 0, F.concat(F.lit("-"), plain)).otherwise(plain)
+
+
+def word_text(digits: Column) -> Column:
+    """The number that 64 hex digits stand for, as decimal text; most words fit 64 bits and are read at once."""
+    carry, text = _digit_groups(limbs(digits))
+    wide = F.regexp_replace(F.concat(carry.cast("string"), text), "^0+(?=.)", "")
+    return F.when(F.left(digits, F.lit(48)) == "0" * 48, F.conv(F.right(digits, F.lit(16)), 16, 10)).otherwise(wide)

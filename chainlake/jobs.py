@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.keys import block_key
-from chainlake.plans import block_tables, forks, gold, ingest, layers, load, quality, raw, silver, star, tokens
+from chainlake.plans import accounts, block_tables, events, forks, gold, ingest, layers, load, quality, raw, revisions, silver, star, tokens
 from chainlake.plans.lakehouse import Lakehouse
 from chainlake.plans.warehouse import STAR, Warehouse
 from chainlake.session import job_dir, prepare, shared_dir
@@ -467,6 +467,40 @@ def miner_revenue(spark: SparkSession, root: str) -> DataFrame:
     return gold.miner_revenue(wh.fct_blocks, wh.dim_block_details, wh.fct_transactions, wh.dim_transaction_receipts)
 
 
+def decoded_log_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every log with its event's name and decoded arguments, written as a table."""
+    wh = open_warehouse(spark, root)
+    decoded = events.decoded_log_events(wh.stg_transaction_receipts, wh.zone.table("event_signatures"))
+    wh.tables.write(decoded, "silver", "decoded_log_events")
+    return wh.tables.publish("silver", "decoded_log_events")
+
+
+# ---------------------------------------------------------------- accounts and revisions
+
+
+def account_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction of every address with the balance after it."""
+    wh = open_warehouse(spark, root)
+    return accounts.account_ledger(wh.fct_transactions, wh.dim_transaction_receipts)
+
+
+def address_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per first day of sending: how many addresses send again on each later day."""
+    return accounts.address_retention(open_warehouse(spark, root).tx_facts)
+
+
+def funding_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Every funded address with its first funding and the origin of that money."""
+    wh = open_warehouse(spark, root)
+    return accounts.funding_origins(wh.tx_facts, wh.dim_transaction_receipts)
+
+
+def metric_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The figures of each day as they were known whenever they changed."""
+    zone = open_warehouse(spark, root).zone
+    return revisions.metric_revisions(zone.block_docs, zone.receipt_docs)
+
+
 def approx_daily_active_addresses(spark: SparkSession, root: str) -> DataFrame:
     return gold.approx_daily_active_addresses(open_warehouse(spark, root).tx_facts)
 
