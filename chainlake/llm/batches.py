@@ -11,11 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.llm.tokens import encoder
 from chainlake.session import job_dir, shared_dir
 
 # Characters of text handled at once in a Python task: memory does not follow the batch size, and
 # numpy's temporary arrays stay in the processor's cache.
 SLICE_CHARS = 800_000
+# Bytes of the record batches that Spark sends to Python tasks.  Both sides hold a batch several times over,
+# and Spark's own bound of 64 MB lets a few long texts decide how much memory an executor needs.
+BATCH_BYTES = 4 << 20
 # Rows up to which a join side may be sent to every executor (two or three numbers a row).
 BROADCAST_ROWS = 2_000_000
 
@@ -28,8 +32,14 @@ def _give_back_memory() -> None:
         trim(0)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``chars`` bytes of text, one row at least."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars: int = SLICE_CHARS, encodes: bool = False) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds about ``chars`` bytes of text, one row at least.
+
+    A worker keeps its token encoder from task to task while they encode; the first task of another kind lets it go.
+    """
+    if not encodes:
+        encoder.cache_clear()
+    _give_back_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         chunk = np.cumsum(sizes, dtype=np.int64) // chars
@@ -43,6 +53,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back, which cuts its lineage."""
     path = job_dir(df.sparkSession, name)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

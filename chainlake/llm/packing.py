@@ -73,7 +73,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = E
             rows.clear()
             return pa.RecordBatch.from_arrays(arrays, NAMES)
 
-        for part in text_slices(batches, chars=ENCODED_CHARS):
+        for part in text_slices(batches, chars=ENCODED_CHARS, encodes=True):
             texts = [t or "" for t in part.column("text").to_pylist()]
             for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder(tokenizer).encode(texts)):
                 ids = np.append(found, np.uint32(end)).astype("<u4")

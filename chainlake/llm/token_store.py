@@ -48,7 +48,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(tokenizer)
         kind = _id_type(tool.tokenizer.get_vocab_size())
-        for part in text_slices(batches, chars=ENCODED_CHARS):
+        for part in text_slices(batches, chars=ENCODED_CHARS, encodes=True):
             yield pa.RecordBatch.from_arrays([pa.array([x.astype(kind).tobytes() for x in tool.encode(part.column("text").to_pylist())])], ["ids"])
 
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
@@ -108,7 +108,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end: int = END) ->
         ids, offsets, counts, at = [], [], [], 0
         place, target = file_system(name)
         with place.open_output_stream(target) as out:
-            for part in text_slices(batches, chars=ENCODED_CHARS):
+            for part in text_slices(batches, chars=ENCODED_CHARS, encodes=True):
                 ids += [NO_ID if x is None else x for x in part.column("doc_id").to_pylist()]
                 for found in tool.encode([t or "" for t in part.column("text").to_pylist()]):
                     frame = compressor.compress(np.append(found, end).astype(kind).tobytes())
