@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ SLICE_CHARS = 800_000
 # Bytes of the record batches that Spark sends to Python tasks.  Both sides hold a batch several times over,
 # and Spark's own bound of 64 MB lets a few long texts decide how much memory an executor needs.
 BATCH_BYTES = 4 << 20
-# Rows up to which a join side may be sent to every executor (two or three numbers a row).
+# What a join side may have at most to be sent to every executor.  The driver holds it several times over meanwhile.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 48 << 20
 
 
 def _give_back_memory() -> None:
@@ -50,23 +52,47 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", chars:
     _give_back_memory()
 
 
+@contextmanager
+def _checked_broadcasts_only(spark: SparkSession) -> Iterator[None]:
+    """Let Spark broadcast no join side by its own estimate: that is the size of compressed files, and repeated ids and hashes take a hundred times that in memory."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back, which cuts its lineage."""
     path = job_dir(df.sparkSession, name)
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    df.write.parquet(path)
+    with _checked_broadcasts_only(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder, for small tables of iterative steps."""
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    with _checked_broadcasts_only(df.sparkSession):
+        return df.checkpoint()
+
+
+def is_small(df: DataFrame, size: int = BROADCAST_BYTES) -> bool:
+    """Whether a stored table has few rows and few bytes: rows with lists may be long.
+
+    The length as JSON stands for a row's size in memory, which is near it for numbers and lists of them.
+    """
+    if df.count() > BROADCAST_ROWS:
+        return False
+    return (df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0) <= size
 
 
-def checked_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, size: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if it is small; a larger one is joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= rows else df
+    return F.broadcast(df) if is_small(df, size) else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

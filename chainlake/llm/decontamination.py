@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.batches import BROADCAST_ROWS, checked_broadcast, stored
+from chainlake.llm.batches import checked_broadcast, stored
 from chainlake.llm.words import flat
 
 # Shorter passages are too short to tell.
@@ -51,10 +51,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = _seeds(texts, "doc_id").drop("n").join(checked_broadcast(seeds), "seed")
     placed = hits.select("doc_id", F.struct("item_id", (F.col("at") - F.col("item_at")).alias("start"), "n").alias("hit"))
     by_doc = stored(placed.groupBy("doc_id").agg(F.collect_set("hit").alias("hits")), "benchmark-hits")
-    n_hits = by_doc.agg(F.sum(F.size("hits"))).first()[0] or 0
 
     # Only the stretch beside each hit is compared, so a long text is not repeated for each of its hits.
-    near = texts.join(F.broadcast(by_doc) if n_hits <= BROADCAST_ROWS else by_doc, "doc_id").select("doc_id", words.alias("words"), "hits")
+    near = texts.join(checked_broadcast(by_doc), "doc_id").select("doc_id", words.alias("words"), "hits")
     stretch = F.transform("hits", lambda h: F.struct(
         h["item_id"].alias("item_id"), h["start"].alias("start"), h["n"].alias("n"),
         F.slice("words", F.greatest(h["start"], F.lit(0)) + 1, h["n"] + F.least(h["start"], F.lit(0))).alias("part"),

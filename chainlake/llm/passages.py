@@ -15,8 +15,6 @@ from chainlake.llm.shingles import WordHashes, mix
 
 # Shorter common passages are phrases rather than copies.
 PASSAGE_WORDS = 50
-# Documents whose marks may be sent to every executor; each has a list of them.
-MARKED_ROWS = 100_000
 
 
 def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +66,7 @@ def shared_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
     Every shared run is found: documents are first compared by the marks of their runs, which are few,
     and then by the runs that have a shared mark.
     """
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").join(checked_broadcast(gone, MARKED_ROWS), "doc_id", "left")
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").join(checked_broadcast(gone), "doc_id", "left")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
@@ -94,7 +92,7 @@ def shared_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
     common = marks.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("mark")
     marked = stored(marks.join(common, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks")), "marked-documents")
     runs = stored(
-        texts.join(checked_broadcast(marked, MARKED_ROWS), "doc_id").mapInArrow(list_runs, "doc_id long, start int, paragraph int, run long"), "passage-runs"
+        texts.join(checked_broadcast(marked), "doc_id").mapInArrow(list_runs, "doc_id long, start int, paragraph int, run long"), "passage-runs"
     )
     shared = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start", "paragraph")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     placed = runs.join(shared, "run").select(
