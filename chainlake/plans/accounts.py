@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.quantities import WEI_TYPE
-from chainlake.operators.skew import salted_join
+from chainlake.operators.skew import hot_key_join
 from chainlake.session import shared_dir
 
 # The order in which an account's transactions took effect; nulls come first.
@@ -88,7 +88,7 @@ def funding_origins(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     funders = first.select(F.col("funder").alias("address")).distinct()
     earlier = first.join(funders, "address", "left_semi").select(F.col("address").alias("funder"), F.col("place").alias("funder_place"))
     goes_on = F.coalesce(F.col("funder_place") < F.col("place"), F.lit(False))
-    linked = salted_join(first, earlier, "funder", "address", "left").select("address", "funder", "funded_at", "amount", goes_on.alias("goes_on")).checkpoint()
+    linked = hot_key_join(first, earlier, "funder", "address", "left").select("address", "funder", "funded_at", "amount", goes_on.alias("goes_on")).checkpoint()
 
     # origin: the address reached so far; open: it has an earlier first funding, so the trail goes on from it.
     trails = linked.join(funders, "address", "left_semi").select("address", F.col("funder").alias("origin"), F.lit(1).cast("bigint").alias("hops"), F.col("goes_on").alias("open")).checkpoint()
@@ -101,7 +101,7 @@ def funding_origins(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
 def _extend(trails: DataFrame, known: DataFrame) -> DataFrame:
     """Continue every open trail with the known trail of the address that it has reached."""
     onward = known.select(F.col("address").alias("origin"), F.col("origin").alias("next"), F.col("hops").alias("more"), F.col("open").alias("still_open"))
-    longer = salted_join(trails.where("open"), onward, "origin", "address", "inner")
+    longer = hot_key_join(trails.where("open"), onward, "origin", "address", "inner")
     return trails.where("not open").unionByName(
         longer.select("address", F.col("next").alias("origin"), (F.col("hops") + F.col("more")).alias("hops"), F.col("still_open").alias("open"))
     )
