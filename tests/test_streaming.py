@@ -1,6 +1,7 @@
 """Streams of landings, stopped and restarted, end equal to the batch models and touch only what changed."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from chainlake.plans.warehouse import Warehouse
 from chainlake.session import prepare
 from chainlake.sources.landing import LandingZone
 from chainlake.streaming import landing_streams as S
-from chainlake.streaming.documents import CurrentDocuments
+from chainlake.streaming.documents import HEIGHTS, CurrentDocuments
 from chainlake.streaming.incremental import merge_landings
 from tests import golden as G
 from tests.compare import rows
@@ -63,6 +64,34 @@ def test_rows_whose_last_block_breaks_go(spark, kind):
     assert spark.read.parquet(f"{folder}/documents/quarantine").count() == 2
 
 
+def test_stored_blocks_are_read_without_a_shuffle(spark):
+    prepare(spark)
+    blocks, receipts, codes = G.docs()
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    documents = CurrentDocuments(spark, folder)
+    zone = G.zone(spark, blocks, receipts, codes)
+    for kind in ("block", "receipt"):
+        documents.apply(zone.docs(kind), kind)
+        documents.apply(zone.docs(kind), kind)
+    facts = documents.models().tx_facts
+    assert "Exchange" not in facts._jdf.queryExecution().executedPlan().toString()
+    assert rows(facts.collect()) == rows(Warehouse(zone).tx_facts.collect())
+
+
+def test_receipt_that_lands_again_at_another_height_counts_once(spark):
+    prepare(spark)
+    blocks, receipts, codes = G.docs()
+    key, at, body = receipts[0]
+    doc = json.loads(body)
+    doc["blockNumber"] = hex(int(doc["blockNumber"], 16) + 10 * HEIGHTS)  # made up for the test
+    again = [(key, at + dt.timedelta(days=1), json.dumps(doc))]
+    documents = CurrentDocuments(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    for landed in (receipts, again):
+        documents.apply(G.zone(spark, blocks, landed, codes).receipt_docs, "receipt")
+    assert documents.stored("receipt").count() == len(receipts) + 1
+    assert documents.models().dim_transaction_receipts.count() == len(receipts)
+
+
 def _files(folder):
     return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
 
