@@ -160,6 +160,19 @@ def test_duplicated_fact_and_bad_type_are_flagged(spark):
     assert [(x.model, x.value) for x in acc] == [("dim_addresses", "other")]
 
 
+@pytest.mark.parametrize("check", [quality.check_unique, quality.check_relationships])
+def test_counting_failures_agrees_with_listing_them(spark, check):
+    """Only short hashes are shuffled to count, never the transaction hashes as text."""
+    prepare(spark)
+    models = _wh(spark).models()
+    facts = models["fct_transactions"].orderBy("tx_hash")
+    models["fct_transactions"] = facts.limit(1).unionByName(facts.limit(1))
+    listed, counted = check(models), check(models, values=False)
+    columns = ["model", "column_name", "occurrences"]
+    assert listed.count() > 0
+    assert sorted(counted.collect()) == sorted(listed.select(columns).collect())
+
+
 def test_later_landing_replaces_and_broken_landing_removes(spark):
     prepare(spark)
     b, r, c = G.docs()
