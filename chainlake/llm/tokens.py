@@ -16,6 +16,37 @@ CACHED_WORDS = 500_000
 ENCODED_CHARS = 2_000_000
 _OTHER_SPACE = re.compile(r"[\x00\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 
+# Latin letters, digits, signs and line feeds: what both splitting rules below are certain about, small forms included.  An
+# apostrophe may begin a piece of its own, and the small form of the dotted capital I is no single letter.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſȘ-ț"
+_UNCERTAIN = re.compile(f"[^{LETTERS}\\n -&(-~]")
+# The characters that stand for the 256 bytes in byte-level vocabularies; the zero byte stays, as it parts pieces.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = np.arange(256, dtype="<u4")
+_BYTE_CHARS[[b for b in range(256) if b not in _PRINTABLE]] = range(256, 512 - len(_PRINTABLE))
+_BYTE_CHARS[0] = 0
+
+
+class SplittingRule:
+    """How a kind of vocabulary cuts text into the pieces that its merges work on."""
+
+    def __init__(self, pattern: str, lower: bool) -> None:
+        self.pattern = re.compile(pattern)
+        self.lower = lower
+
+    def pieces(self, text: str) -> list[str]:
+        return self.pattern.findall(text.lower() if self.lower else text)
+
+
+SPLITTING_RULES = (
+    # A space belongs to the piece after it.
+    SplittingRule(f"\0| ?[{LETTERS}]+| ?[0-9]+| ?[!-/:-@[-`{{-~]+|\n+(?!\\S)|\n+", lower=False),
+    # White space is dropped and digits stand alone.
+    SplittingRule(f"\0|[{LETTERS}]+|[0-9]|[!-/:-@[-`{{-~]+", lower=True),
+)
+# Tells which rule, if any, a vocabulary follows.
+_PROBE = " The Größe (of) 1234 items:\n\n\nÀ la carte, x_y=3.14;\nČESKÝ #1!?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -46,37 +77,72 @@ class TextEncoder:
         # What all strings such as "<|endoftext|>" start with; a text that holds it goes through the tokenizer whole.
         self.mark = os.path.commonprefix(added) if added else None
         self._forget()
+        self.rule = None
+        for rule in SPLITTING_RULES:
+            if list(chain.from_iterable(self._merged(rule.pieces(_PROBE)))) == self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+                self.rule = rule
 
     def _forget(self) -> None:
-        """Start an empty memory: word k has the ids from starts[k] on, sizes[k] of them."""
-        self.known: dict[str, int] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Start an empty memory: word k has the ids from starts[k] on, sizes[k] of them.  Word 0 parts others and has none."""
+        self.known: dict[str, int] = {"\0": 0}
+        self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+    def _merged(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of single pieces, from the vocabulary's merges alone."""
+        merge = self.tokenizer.model.tokenize
+        text = _BYTE_CHARS[np.frombuffer("\0".join(pieces).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        return [[t.id for t in merge(p)] for p in text.split("\0")]
+
+    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())))
+        self.ids = np.append(self.ids, ids)
+
+    def _keep_lists(self, words: list[str], found: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self._keep(words, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes)
+
+    def _recall(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, one after another, and where each word's ids end."""
+        sizes = self.sizes[word]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[word] - ends + sizes, sizes) + np.arange(ends[-1])], ends
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words: by their pieces, many of which are known, or through the whole tokenizer, which takes three times as long."""
+        certain = [self.rule is not None and not _UNCERTAIN.search(w) for w in words]
+        others = [w for w, c in zip(words, certain) if not c]
+        if others:
+            self._keep_lists(others, [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)])
+        words = [w for w, c in zip(words, certain) if c]
+        if words:
+            pieces = self.rule.pieces("\0".join([*words, ""]))
+            new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+            if new:
+                self._keep_lists(new, self._merged(new))
+            piece = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+            ids, ends = self._recall(piece)
+            self._keep(words, ids, np.diff(ends[piece == 0], prepend=0))
 
     def _by_words(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of texts in which every space begins a word."""
         words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), " ", "\0 "), "\0")
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        new = [w for w in distinct if w not in self.known]
-        if new:
+        places = np.array([self.known.get(w, -1) for w in distinct], np.int64)
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [distinct[i] for i in unknown]
             self._learn(new)
-        word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        sizes = self.sizes[word]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[word] - ends + sizes, sizes) + np.arange(ends[-1])]
+            places[unknown] = [self.known[w] for w in new]
+        word = places[coded.indices.to_numpy()]
+        ids, ends = self._recall(word)
         cuts = np.append(0, ends)[words.offsets.to_numpy()]
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
