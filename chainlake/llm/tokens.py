@@ -19,7 +19,7 @@ _OTHER_SPACE = re.compile(r"[\x00\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -   
 # Latin letters, digits, signs and line feeds: what both splitting rules below are certain about, small forms included.  An
 # apostrophe may begin a piece of its own, and the small form of the dotted capital I is no single letter.
 LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſȘ-ț"
-_UNCERTAIN = re.compile(f"[^{LETTERS}\\n -&(-~]")
+_UNCERTAIN = re.compile(f"[^{LETTERS}\\n\\0 -&(-~]+")
 # The characters that stand for the 256 bytes in byte-level vocabularies; the zero byte stays, as it parts pieces.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = np.arange(256, dtype="<u4")
@@ -79,7 +79,7 @@ class TextEncoder:
         self._forget()
         self.rule = None
         for rule in SPLITTING_RULES:
-            if list(chain.from_iterable(self._merged(rule.pieces(_PROBE)))) == self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            if self._merged(rule.pieces(_PROBE))[0] == self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
                 self.rule = rule
 
     def _forget(self) -> None:
@@ -90,21 +90,22 @@ class TextEncoder:
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _merged(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of single pieces, from the vocabulary's merges alone."""
-        merge = self.tokenizer.model.tokenize
+    def _merged(self, pieces: list[str]) -> tuple[list[int], list[int]]:
+        """Ids of single pieces, one after another, and their number for each, from the vocabulary's merges alone."""
+        merge, ids, sizes = self.tokenizer.model.tokenize, [], []
         text = _BYTE_CHARS[np.frombuffer("\0".join(pieces).encode(), np.uint8)].tobytes().decode("utf-32-le")
-        return [[t.id for t in merge(p)] for p in text.split("\0")]
-
-    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        for piece in text.split("\0"):
+            tokens = merge(piece)
+            sizes.append(len(tokens))
+            ids += [t.id for t in tokens]
+        return ids, sizes
+
+    def _keep(self, words: list[str], ids: np.ndarray | list[int], sizes: np.ndarray | list[int]) -> None:
+        sizes = np.array(sizes, np.int64)
         self.known.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, ids)
-
-    def _keep_lists(self, words: list[str], found: list[list[int]]) -> None:
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self._keep(words, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes)
+        self.ids = np.append(self.ids, np.array(ids, "<u4"))
 
     def _recall(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of known words, one after another, and where each word's ids end."""
@@ -114,17 +115,21 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remember new words: by their pieces, many of which are known, or through the whole tokenizer, which takes three times as long."""
-        certain = [self.rule is not None and not _UNCERTAIN.search(w) for w in words]
-        others = [w for w, c in zip(words, certain) if not c]
+        certain = np.full(len(words), self.rule is not None)
+        ends = np.cumsum([len(w) + 1 for w in words])
+        uncertain = np.array([m.start() for m in _UNCERTAIN.finditer("\0".join(words))], np.int64)
+        certain[np.searchsorted(ends, uncertain, "right")] = False
+        others = [words[i] for i in np.flatnonzero(~certain)]
         if others:
-            self._keep_lists(others, [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)])
-        words = [w for w, c in zip(words, certain) if c]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            self._keep(others, list(chain.from_iterable(found)), [len(f) for f in found])
+            words = [words[i] for i in np.flatnonzero(certain)]
         if words:
             pieces = self.rule.pieces("\0".join([*words, ""]))
             new = [p for p in dict.fromkeys(pieces) if p not in self.known]
             if new:
-                self._keep_lists(new, self._merged(new))
-            piece = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+                self._keep(new, *self._merged(new))
+            piece = np.array([self.known[p] for p in pieces])
             ids, ends = self._recall(piece)
             self._keep(words, ids, np.diff(ends[piece == 0], prepend=0))
 
